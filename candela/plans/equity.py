@@ -19,19 +19,21 @@ as a lazy DataFrame, which the analytics can consume directly.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions.calendar import yyyymm
-from candela.operators.candles import covered_candles, request_fetch
+from candela.operators.candles import covered_candles, request_fetch, with_wall_time
 from candela.operators.chunks import chunk_days, date_chunk_plan
 from candela.operators.latest import latest_version
 from candela.operators.resolution import resolve_tokens
 from candela.operators.validation import load_rejects, loading_requests
 from candela.schemas import EQUITY_BARS
 from candela.sources import bar_tables
+from candela.session import new_run_dir
 from candela.sources.tables import read_input
 
 
@@ -144,6 +146,7 @@ def run_equity_backfill(
     *,
     batch_days: int | None = None,
     max_batches: int | None = None,
+    own_fetch: bool = True,
 ) -> BackfillRun:
     """Load every valid minute request into the bars table under ``out_dir``.
 
@@ -189,7 +192,7 @@ def run_equity_backfill(
     finished = len(written) == len(groups)
     if finished:
         stored = bar_tables.read_latest(spark, EQUITY_BARS, table)
-        reconcile_requests(plan, candles, stored).write.mode("overwrite").parquet(recon_path)
+        reconcile_requests(plan, candles, stored, own_fetch).write.mode("overwrite").parquet(recon_path)
     return BackfillRun(table, rejects_path, recon_path, written, finished)
 
 
@@ -208,15 +211,27 @@ def _group_days(days: list[int], batch_days: int | None) -> list[list[int]]:
     return groups
 
 
-def reconcile_requests(plan: EquityLoadPlan, candles: DataFrame, stored: DataFrame) -> DataFrame:
+def reconcile_requests(
+    plan: EquityLoadPlan, candles: DataFrame, stored: DataFrame, own_fetch: bool = True
+) -> DataFrame:
     """``request_id, symbol, batch_rows, stored_rows, matches`` per loading request.
 
-    ``batch_rows`` counts the request's own fetch after repeats are dropped;
-    ``stored_rows`` counts the stored bars of its ticker on its days.  Stored
-    bars are first counted per ``(symbol, date)``, so the per-request sum is
-    an equi-join on days rather than a range join over bars.
+    ``batch_rows`` counts the request's own fetch after repeats are dropped
+    (with ``own_fetch`` off: every candle of its token on its days, repeats
+    dropped); ``stored_rows`` counts the stored bars of its ticker on its
+    days.  Stored bars are first counted per ``(symbol, date)``, so the
+    per-request sum is an equi-join on days rather than a range join.
     """
-    batch = plan.request_candles(candles).groupBy("request_id").agg(F.count(F.lit(1)).alias("batch_rows"))
+    if own_fetch:
+        fetched = plan.request_candles(candles)
+    else:
+        fetched = (
+            plan.loading.select("request_id", "instrument_token")
+            .join(plan.days, "request_id")
+            .join(with_wall_time(candles), ["instrument_token", "day"])
+            .dropDuplicates(["request_id", "date", "open", "high", "low", "close", "volume"])
+        )
+    batch = fetched.groupBy("request_id").agg(F.count(F.lit(1)).alias("batch_rows"))
     per_day = stored.groupBy("symbol", F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -240,3 +255,109 @@ def reconcile_requests(plan: EquityLoadPlan, candles: DataFrame, stored: DataFra
         )
     )
     return out.withColumn("matches", F.col("batch_rows") == F.col("stored_rows"))
+
+
+# --- runs over the landed tables --------------------------------------------
+
+# The fixed range of the month-pruned read.
+MONTH_READ_START, MONTH_READ_END = "2024-01-03", "2024-02-15"
+
+
+def equity_backfill_into(spark: SparkSession, root: str, out_dir: str, **kwargs) -> BackfillRun:
+    """Run :func:`run_equity_backfill` over the landed tables in ``root``."""
+    return run_equity_backfill(spark, *read_equity_inputs(spark, root), out_dir, **kwargs)
+
+
+def equity_backfill_at(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill every request into a fresh table and read it back deduplicated."""
+    run = equity_backfill_into(spark, root, new_run_dir(spark, "equity-backfill"))
+    return bar_tables.read_latest(spark, EQUITY_BARS, run.table)
+
+
+def equity_backfill_restart_at(spark: SparkSession, root: str, stop_after: int = 3) -> DataFrame:
+    """Backfill one load day per batch, stop after ``stop_after`` batches, resume."""
+    out = new_run_dir(spark, "equity-backfill-restart")
+    equity_backfill_into(spark, root, out, batch_days=1, max_batches=stop_after)
+    equity_backfill_into(spark, root, out, batch_days=1)
+    return bar_tables.read_latest(spark, EQUITY_BARS, f"{out}/bars")
+
+
+def equity_load_rejects_at(spark: SparkSession, root: str) -> DataFrame:
+    requests, dump, _ = read_equity_inputs(spark, root)
+    return plan_equity_load(requests, dump).rejects
+
+
+def request_candles_at(spark: SparkSession, root: str) -> DataFrame:
+    requests, dump, candles = read_equity_inputs(spark, root)
+    return plan_equity_load(requests, dump).request_candles(candles)
+
+
+def equity_load_reconciliation_at(spark: SparkSession, root: str) -> DataFrame:
+    """Per loading request: its fetched rows against the stored rows."""
+    requests, dump, candles = read_equity_inputs(spark, root)
+    plan = plan_equity_load(requests, dump)
+    return reconcile_requests(plan, candles, equity_bars(requests, dump, candles))
+
+
+def equity_bars_month_read_at(spark: SparkSession, root: str) -> DataFrame:
+    """Load into a fresh table, then read the fixed range touching its months only."""
+    run = equity_backfill_into(spark, root, new_run_dir(spark, "equity-month-read"))
+    return bar_tables.read_latest(spark, EQUITY_BARS, run.table, MONTH_READ_START, MONTH_READ_END)
+
+
+def equity_bars_compaction_at(spark: SparkSession, root: str) -> DataFrame:
+    """Load with versions stored, compact, and return every stored row."""
+    run = equity_backfill_into(spark, root, new_run_dir(spark, "equity-compaction"), batch_days=7)
+    bar_tables.compact(spark, EQUITY_BARS, run.table)
+    return bar_tables.read_stored(spark, EQUITY_BARS, run.table).select(*EQUITY_BARS.columns)
+
+
+# --- universe load ---------------------------------------------------------
+
+UNIVERSE_LIST = "VX100"
+UNIVERSE_EXCHANGE = "NSE"
+
+
+def universe_requests(lists: DataFrame, start, end, list_name: str = UNIVERSE_LIST) -> DataFrame:
+    """One minute-interval request per distinct list ticker, as stored.
+
+    Each ticker keeps its first list position as its request id.
+    """
+    made = F.lit(dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return (
+        lists.where(F.col("list_name") == F.lit(list_name))
+        .groupBy("symbol")
+        .agg(F.min("row_pos").alias("request_id"))
+        .select(
+            "request_id",
+            "symbol",
+            F.lit(UNIVERSE_EXCHANGE).alias("exchange"),
+            F.lit("minute").alias("interval"),
+            F.lit(start).cast("date").alias("from_date"),
+            F.lit(end).cast("date").alias("to_date"),
+            made.alias("requested_at"),
+        )
+    )
+
+
+def run_universe_backfill(
+    spark: SparkSession, lists: DataFrame, dump: DataFrame, candles: DataFrame, out_dir: str, start, end=None
+) -> BackfillRun:
+    """Load minute bars for every list member from ``start`` to ``end`` (today)."""
+    end = end or dt.date.today().isoformat()
+    requests = universe_requests(lists, start, end)
+    return run_equity_backfill(spark, requests, dump, candles, out_dir, own_fetch=False)
+
+
+def universe_backfill_at(spark: SparkSession, root: str) -> DataFrame:
+    """The broad list's load from 2024-01-01 to 2024-12-31, read back."""
+    run = run_universe_backfill(
+        spark,
+        read_input(spark, root, "index_lists"),
+        read_input(spark, root, "instrument_dump"),
+        read_input(spark, root, "equity_candles"),
+        new_run_dir(spark, "universe-backfill"),
+        "2024-01-01",
+        "2024-12-31",
+    )
+    return bar_tables.read_latest(spark, EQUITY_BARS, run.table)
