@@ -1,0 +1,2 @@
+-- needs: futures_latest
+SELECT * EXCLUDE (load_id) FROM futures_latest

@@ -1,0 +1,2 @@
+-- needs: options_latest
+SELECT * EXCLUDE (load_id) FROM options_latest
