@@ -172,15 +172,19 @@ def run_equity_backfill(
     loading = plan.loading.withColumn("load_day", day.cast("bigint"))
     done = bar_tables.completed_loads(spark, table).select(F.col("unit").alias("request_id"))
     pending = loading.join(done, "request_id", "left_anti")
-    pending_days = sorted(r[0] for r in pending.select("load_day").distinct().collect())
-    groups = _group_days(pending_days, batch_days)
+    if batch_days is None:
+        # one write for everything pending; no need to plan batches first
+        groups = [[]]
+    else:
+        pending_days = sorted(r[0] for r in pending.select("load_day").distinct().collect())
+        groups = _group_days(pending_days, batch_days)
     written: list[str] = []
     for group in groups[: max_batches if max_batches is not None else len(groups)]:
-        batch = f"{group[0]}-{group[-1]}"
+        batch = f"{group[0]}-{group[-1]}" if group else "all"
         part = EquityLoadPlan(
             requests=plan.requests,
             resolved=plan.resolved,
-            loading=pending.where(F.col("load_day").isin(*group)),
+            loading=pending.where(F.col("load_day").isin(*group)) if group else pending,
             rejects=plan.rejects,
             chunks=plan.chunks,
             days=plan.days,
