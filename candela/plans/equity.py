@@ -174,7 +174,7 @@ def run_equity_backfill(
     pending = loading.join(done, "request_id", "left_anti")
     if batch_days is None:
         # one write for everything pending; no need to plan batches first
-        groups = [[]]
+        groups = [] if pending.isEmpty() else [[]]
     else:
         pending_days = sorted(r[0] for r in pending.select("load_day").distinct().collect())
         groups = _group_days(pending_days, batch_days)
