@@ -25,12 +25,13 @@ def fetch_step_days(interval):
     return F.try_element_at(F.create_map(*pairs), interval)
 
 
-def date_chunk_plan(requests: DataFrame) -> DataFrame:
+def date_chunk_plan(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per fetch chunk: ``request_id, chunk_no, chunk_start, chunk_end``.
 
     Chunks start every ``b`` days from ``from_date`` while inside the range and
     end at ``min(start + b, to_date)``, so neighbours share their boundary day.
-    A reversed range or an unknown interval gives no chunks.
+    A reversed range or an unknown interval gives no chunks.  Columns named in
+    ``keep`` are carried along.
     """
     step = fetch_step_days(F.col("interval"))
     n_days = F.datediff("to_date", "from_date") + F.lit(1)
@@ -39,11 +40,13 @@ def date_chunk_plan(requests: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), n_days - F.lit(1), step),
     )
     exploded = requests.select(
-        "request_id", "from_date", "to_date", step.alias("step"), F.posexplode(offsets).alias("chunk_no", "offset")
+        "request_id", *keep, "from_date", "to_date", step.alias("step"),
+        F.posexplode(offsets).alias("chunk_no", "offset"),
     )
     start = F.date_add("from_date", F.col("offset"))
     return exploded.select(
         "request_id",
+        *keep,
         F.col("chunk_no").cast("int").alias("chunk_no"),
         start.alias("chunk_start"),
         F.least(F.date_add(start, F.col("step")), F.col("to_date")).alias("chunk_end"),
@@ -51,10 +54,11 @@ def date_chunk_plan(requests: DataFrame) -> DataFrame:
 
 
 def chunk_days(chunks: DataFrame) -> DataFrame:
-    """``request_id, day`` for every day a request's chunks cover, once each.
+    """``request_id, [kept columns], day`` for every day a request's chunks cover.
 
     Boundary days that two chunks share are produced twice and collapsed.
     """
+    kept = [c for c in chunks.columns if c not in ("request_id", "chunk_no", "chunk_start", "chunk_end")]
     return chunks.select(
-        "request_id", F.explode(F.sequence("chunk_start", "chunk_end")).alias("day")
+        "request_id", *kept, F.explode(F.sequence("chunk_start", "chunk_end")).alias("day")
     ).distinct()

@@ -54,6 +54,13 @@ def industry_enrich(symbols: DataFrame, lists: DataFrame, list_name: str = "VX10
     return symbols.select("symbol").distinct().join(ind, "symbol", "left")
 
 
+def list_sectors(lists: DataFrame, list_name: str = "VX50") -> DataFrame:
+    """``symbol, sector`` for every ticker of ``list_name`` with a known industry."""
+    return list_industry(lists, list_name).where(F.col("industry").isNotNull()).select(
+        "symbol", F.col("industry").alias("sector")
+    )
+
+
 def sector_enrich(symbols: DataFrame, lists: DataFrame, list_name: str = "VX50") -> DataFrame:
     """``symbol, sector`` from the industry column of ``list_name``.
 

@@ -86,14 +86,15 @@ def resolve_tokens(pairs: DataFrame, dump: DataFrame) -> DataFrame:
     matched = wanted.join(
         cands,
         (wanted["exchange"] == cands["exchange"]) & (wanted["symbol"] == cands["candidate"]),
-        "inner",
+        "left",
     ).select(
         wanted["symbol"],
         wanted["exchange"],
-        F.struct("kind", "dump_pos", "instrument_token", "tradingsymbol").alias("m"),
+        F.when(
+            cands["kind"].isNotNull(), F.struct("kind", "dump_pos", "instrument_token", "tradingsymbol")
+        ).alias("m"),
     )
-    best = matched.groupBy("symbol", "exchange").agg(F.min("m").alias("m"))
-    out = wanted.join(best, ["symbol", "exchange"], "left")
+    out = matched.groupBy("symbol", "exchange").agg(F.min("m").alias("m"))
     token = F.col("m.instrument_token")
     placeholder = token == F.lit(0)
     return out.select(

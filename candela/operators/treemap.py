@@ -14,33 +14,35 @@ def sector_treemap_nodes(
 ) -> DataFrame:
     """``[*by], node_type, id, label, parent, value, avg_return``.
 
-    ``averages`` holds ``[*by], symbol, avg_return``; ``sectors`` holds
-    ``symbol, sector``.  Every symbol becomes a node under its sector with
-    value 1; every sector with a member becomes a root node whose value is its
-    member count and whose ``avg_return`` is the mean of the members' non-null
-    averages.
+    ``averages`` holds ``[*by], symbol, avg_return``; ``sectors`` maps
+    ``symbol`` to ``sector`` (a symbol without one goes under ``Other``).
+    Every symbol becomes a node under its sector with value 1; every sector
+    with a member becomes a root node whose value is its member count and
+    whose ``avg_return`` is the mean of the members' non-null averages.  Both
+    levels come out of one grouping-sets aggregation, so the averages are
+    computed once.
     """
-    sym = averages.join(sectors, "symbol", "left").select(
-        *by,
-        F.lit("symbol").alias("node_type"),
-        F.col("symbol").alias("id"),
-        return_label(F.col("symbol"), F.col("avg_return")).alias("label"),
-        F.coalesce("sector", F.lit("Other")).alias("parent"),
-        F.lit(1).cast("bigint").alias("value"),
-        "avg_return",
+    tagged = averages.join(sectors, "symbol", "left").withColumn(
+        "sector", F.coalesce("sector", F.lit("Other"))
+    )
+    keys = [*by, "sector", "symbol"]
+    rolled = tagged.rollup(*keys).agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("value"),
+        F.avg("avg_return").alias("avg_return"),
     )
-    sec = sym.groupBy(*by, "parent").agg(
-        F.count(F.lit(1)).alias("value"), F.avg("avg_return").alias("avg_return")
-    ).select(
+    is_symbol = F.col("gid") == 0
+    return rolled.where(F.col("gid") <= 1).select(
         *by,
-        F.lit("sector").alias("node_type"),
-        F.col("parent").alias("id"),
-        F.col("parent").alias("label"),
-        F.lit("").alias("parent"),
-        "value",
+        F.when(is_symbol, F.lit("symbol")).otherwise(F.lit("sector")).alias("node_type"),
+        F.when(is_symbol, F.col("symbol")).otherwise(F.col("sector")).alias("id"),
+        F.when(is_symbol, return_label(F.col("symbol"), F.col("avg_return")))
+        .otherwise(F.col("sector"))
+        .alias("label"),
+        F.when(is_symbol, F.col("sector")).otherwise(F.lit("")).alias("parent"),
+        F.col("value").cast("bigint").alias("value"),
         "avg_return",
     )
-    return sym.unionByName(sec)
 
 
 def sector_average_returns(averages: DataFrame, sectors: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from candela.operators.daily import daily_open_close, daily_returns, daily_volatility, in_date_range, latest_day
 from candela.operators.grid import volatility_grid_cells, volatility_matrix
-from candela.operators.metadata import industry_enrich, list_symbols, sector_enrich
+from candela.operators.metadata import industry_enrich, list_sectors, list_symbols, sector_enrich
 from candela.operators.summary import average_return, return_labels, return_scale_bounds, scale_bound
 from candela.operators.treemap import industry_rollup, sector_average_returns, sector_treemap_nodes
 from candela.operators.watchlist import watchlist_resolve
@@ -106,8 +106,7 @@ def industry_enrich_at(spark: SparkSession, root: str) -> DataFrame:
 
 def sector_treemap_nodes_at(spark: SparkSession, root: str) -> DataFrame:
     avg = average_return_at(spark, root)
-    sectors = sector_enrich(avg.select("symbol"), _lists(spark, root), DEFAULT_LIST)
-    return sector_treemap_nodes(avg, sectors)
+    return sector_treemap_nodes(avg, F.broadcast(list_sectors(_lists(spark, root), DEFAULT_LIST)))
 
 
 def sector_average_returns_at(spark: SparkSession, root: str) -> DataFrame:
@@ -159,24 +158,36 @@ def watchlist_resolve_at(spark: SparkSession, root: str) -> DataFrame:
     return watchlist_resolve(read_input(spark, root, "heatmap_requests"), list_symbols(lists, DEFAULT_LIST))
 
 
+def _month(c: str):
+    return F.trunc(F.col(c), "MM")
+
+
 def request_subset(daily: DataFrame, requests: DataFrame, watch: DataFrame) -> DataFrame:
     """The daily rows each request asks for: its tickers on its days.
 
-    Each request's ticker list is expanded over its days, clipped to the
-    first and last date present in ``daily``, and matched with an equi-join
-    on ``(symbol, date)``; a reversed range asks for nothing.
+    Each request's ticker list is expanded over the calendar months its range
+    touches and matched with ``daily`` by an equi-join on ``(symbol, month)``;
+    the exact day range is then a filter.  A hot ticker spreads over its
+    months, a range far beyond the data costs one row per month, and a
+    reversed range asks for nothing.
     """
-    lo = daily.select(F.min("date")).scalar()
-    hi = daily.select(F.max("date")).scalar()
-    start = F.greatest(F.col("start_date"), lo)
-    end = F.least(F.col("end_date"), hi)
     asked = (
         watch.select("request_id", "symbol")
         .join(requests.select("request_id", "start_date", "end_date"), "request_id")
-        .where(start <= end)
-        .select("request_id", "symbol", F.explode(F.sequence(start, end)).alias("date"))
+        .where(F.col("start_date") <= F.col("end_date"))
+        .select(
+            "request_id", "symbol", "start_date", "end_date",
+            F.explode(
+                F.sequence(_month("start_date"), _month("end_date"), F.expr("INTERVAL 1 MONTH"))
+            ).alias("month"),
+        )
+    )
+    by_month = daily.withColumn("month", _month("date"))
+    return (
+        asked.join(by_month, ["symbol", "month"], "inner")
+        .where(F.col("date").between(F.col("start_date"), F.col("end_date")))
+        .drop("month", "start_date", "end_date")
     )
-    return asked.join(daily, ["symbol", "date"], "inner")
 
 
 def _requests_of(requests: DataFrame, kind: str) -> DataFrame:
@@ -189,8 +200,7 @@ def returns_request_nodes(
     """Treemap nodes per returns request, each carrying its ``request_id``."""
     subset = request_subset(daily, _requests_of(requests, "returns"), watch)
     avg = average_return(subset, by=("request_id",))
-    sectors = sector_enrich(avg.select("symbol"), lists, DEFAULT_LIST)
-    return sector_treemap_nodes(avg, sectors, by=("request_id",))
+    return sector_treemap_nodes(avg, F.broadcast(list_sectors(lists, DEFAULT_LIST)), by=("request_id",))
 
 
 def _dashboard_inputs(spark: SparkSession, root: str):
@@ -247,8 +257,7 @@ def dashboard_initial_view_at(spark: SparkSession, root: str) -> DataFrame:
     syms = list_symbols(lists, DEFAULT_LIST)
     daily = daily_returns(bars_for(_bars(spark, root), syms, DEFAULT_START, DEFAULT_END), ordered=False)
     avg = average_return(daily.withColumn("request_id", F.lit(0).cast("bigint")), by=("request_id",))
-    sectors = sector_enrich(avg.select("symbol"), lists, DEFAULT_LIST)
-    nodes = sector_treemap_nodes(avg, sectors, by=("request_id",))
+    nodes = sector_treemap_nodes(avg, F.broadcast(list_sectors(lists, DEFAULT_LIST)), by=("request_id",))
     bound = nodes.where(F.col("node_type") == F.lit("symbol")).select(scale_bound(F.col("avg_return"))).scalar()
     return nodes.withColumn("color_max", bound)
 

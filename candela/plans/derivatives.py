@@ -50,13 +50,14 @@ def run_bar_loads(
     Loads already recorded in the table's load log are skipped, so a rerun
     resumes at the first unfinished load.  ``loads_per_batch`` loads go into
     one write (``None``: all pending loads at once); after each write its
-    loads are recorded with their row counts.  The list of pending load ids
-    is collected to plan the batches; it has one entry per delivery, not per
-    row.
+    loads are recorded with their row counts.  The pending load ids and
+    their row counts are collected to plan the batches; that list has one
+    entry per delivery, not per row.
     """
     done = bar_tables.completed_loads(spark, table).select(F.col("unit").alias("load_id"))
     pending = bars.join(done, "load_id", "left_anti")
-    ids = sorted(r[0] for r in pending.select("load_id").distinct().collect())
+    counts = dict(pending.groupBy("load_id").count().collect())
+    ids = sorted(counts)
     size = loads_per_batch or max(len(ids), 1)
     groups = [ids[i : i + size] for i in range(0, len(ids), size)]
     stop = len(groups) if max_batches is None else min(max_batches, len(groups))
@@ -64,8 +65,8 @@ def run_bar_loads(
     for group in groups[:stop]:
         part = pending.where(F.col("load_id").isin(*group))
         bar_tables.append_rows(with_month(part), spec, table)
-        counts = part.groupBy(F.col("load_id").alias("unit")).agg(F.count(F.lit(1)).alias("rows"))
-        bar_tables.record_loads(counts, f"{group[0]}-{group[-1]}", table)
+        units = spark.createDataFrame([(i, counts[i]) for i in group], "unit bigint, rows bigint")
+        bar_tables.record_loads(units, f"{group[0]}-{group[-1]}", table)
         written.append(group)
     return LoadRun(table, written, stop == len(groups))
 
@@ -127,8 +128,8 @@ def _restart_at(spark: SparkSession, root: str, source: str, stop_after: int) ->
     spec = SOURCES[source]
     table = f"{new_run_dir(spark, source + '-restart')}/{spec.name}"
     bars = read_input(spark, root, source)
-    run_bar_loads(spark, bars, spec, table, loads_per_batch=5, max_batches=stop_after)
-    run_bar_loads(spark, bars, spec, table, loads_per_batch=5)
+    run_bar_loads(spark, bars, spec, table, loads_per_batch=10, max_batches=stop_after)
+    run_bar_loads(spark, bars, spec, table, loads_per_batch=10)
     return bar_tables.read_latest(spark, spec, table)
 
 
@@ -141,7 +142,7 @@ def options_bars_load_restart_at(spark: SparkSession, root: str, stop_after: int
 
 
 def _compaction_at(spark: SparkSession, root: str, source: str) -> DataFrame:
-    table, spec = _load_at(spark, root, source, source + "-compaction", loads_per_batch=5)
+    table, spec = _load_at(spark, root, source, source + "-compaction")
     bar_tables.compact(spark, spec, table)
     return bar_tables.read_stored(spark, spec, table).select(*spec.columns)
 

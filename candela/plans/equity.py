@@ -37,6 +37,11 @@ from candela.session import new_run_dir
 from candela.sources.tables import read_input
 
 
+# What each planned fetch day carries: the ticker as requested, the exchange
+# it was requested on and the token it resolved to.
+LOAD_KEYS = ("symbol", "exchange", "instrument_token")
+
+
 @dataclass
 class EquityLoadPlan:
     """The lazily planned pieces of one equity load."""
@@ -50,12 +55,7 @@ class EquityLoadPlan:
 
     def coverage(self) -> DataFrame:
         """``symbol, exchange, instrument_token, day`` covered by some request."""
-        return (
-            self.loading.select("request_id", "symbol", "exchange", "instrument_token")
-            .join(self.days, "request_id")
-            .select("symbol", "exchange", "instrument_token", "day")
-            .distinct()
-        )
+        return self.days.select("symbol", "exchange", "instrument_token", "day").distinct()
 
     def candidate_rows(self, candles: DataFrame) -> DataFrame:
         """Every covered candle as a stored bar row, versions included."""
@@ -66,7 +66,7 @@ class EquityLoadPlan:
         """Each loading request's own fetch, conformed to bar rows."""
         return request_fetch(
             self.loading.select("request_id", "symbol", "exchange", "instrument_token", "requested_at"),
-            self.days,
+            self.days.select("request_id", "day"),
             candles,
         )
 
@@ -75,7 +75,7 @@ def plan_equity_load(requests: DataFrame, dump: DataFrame) -> EquityLoadPlan:
     """Resolve, validate and chunk a set of load requests."""
     resolved = resolve_tokens(requests.select("symbol", "exchange"), dump)
     loading = loading_requests(requests, resolved)
-    chunks = date_chunk_plan(loading.select("request_id", "interval", "from_date", "to_date"))
+    chunks = date_chunk_plan(loading, keep=LOAD_KEYS)
     return EquityLoadPlan(
         requests=requests,
         resolved=resolved,
@@ -181,13 +181,14 @@ def run_equity_backfill(
     written: list[str] = []
     for group in groups[: max_batches if max_batches is not None else len(groups)]:
         batch = f"{group[0]}-{group[-1]}" if group else "all"
+        batch_loading = pending.where(F.col("load_day").isin(*group)) if group else pending
         part = EquityLoadPlan(
             requests=plan.requests,
             resolved=plan.resolved,
-            loading=pending.where(F.col("load_day").isin(*group)) if group else pending,
+            loading=batch_loading,
             rejects=plan.rejects,
             chunks=plan.chunks,
-            days=plan.days,
+            days=plan.days.join(batch_loading.select("request_id"), "request_id", "left_semi"),
         )
         bar_tables.append_rows(part.candidate_rows(candles), EQUITY_BARS, table)
         units = part.loading.select(F.col("request_id").alias("unit"), F.lit(None).cast("bigint").alias("rows"))
@@ -230,8 +231,7 @@ def reconcile_requests(
         fetched = plan.request_candles(candles)
     else:
         fetched = (
-            plan.loading.select("request_id", "instrument_token")
-            .join(plan.days, "request_id")
+            plan.days.select("request_id", "instrument_token", "day")
             .join(with_wall_time(candles), ["instrument_token", "day"])
             .dropDuplicates(["request_id", "date", "open", "high", "low", "close", "volume"])
         )
@@ -278,11 +278,11 @@ def equity_backfill_at(spark: SparkSession, root: str) -> DataFrame:
     return bar_tables.read_latest(spark, EQUITY_BARS, run.table)
 
 
-def equity_backfill_restart_at(spark: SparkSession, root: str, stop_after: int = 3) -> DataFrame:
-    """Backfill one load day per batch, stop after ``stop_after`` batches, resume."""
+def equity_backfill_restart_at(spark: SparkSession, root: str, stop_after: int = 2) -> DataFrame:
+    """Backfill a week of load days per batch, stop after ``stop_after`` batches, resume."""
     out = new_run_dir(spark, "equity-backfill-restart")
-    equity_backfill_into(spark, root, out, batch_days=1, max_batches=stop_after)
-    equity_backfill_into(spark, root, out, batch_days=1)
+    equity_backfill_into(spark, root, out, batch_days=7, max_batches=stop_after)
+    equity_backfill_into(spark, root, out, batch_days=7)
     return bar_tables.read_latest(spark, EQUITY_BARS, f"{out}/bars")
 
 
