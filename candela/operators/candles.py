@@ -80,25 +80,39 @@ def fetch_minute_keys(requests: DataFrame) -> DataFrame:
     return requests.withColumn("fetch_minute", F.explode(F.array(m, m + F.lit(1))))
 
 
-def request_fetch(requests: DataFrame, days: DataFrame, candles: DataFrame) -> DataFrame:
-    """Each loading request's own fetch, conformed, exact repeats removed.
+def fetched_by_requests(requests: DataFrame, candles: DataFrame) -> DataFrame:
+    """Candles each request fetched: its token, within a minute of ``requested_at``.
 
     ``requests`` carries ``request_id, symbol, exchange, instrument_token,
-    requested_at``; ``days`` is ``request_id, day``.  A candle belongs to a
-    request when its token matches, it was fetched within one minute from
-    ``requested_at`` and its wall time falls on one of the request's days.
-    Candles equal in time string and all values collapse, whatever their
-    fetch time.
+    requested_at``.  The result keeps the candle's ``date`` string and its
+    wall-time ``day``.
     """
     keyed = fetch_minute_keys(requests)
     c = with_wall_time(candles).where(F.col("timestamp").isNotNull()).withColumn(
         "fetch_minute", epoch_minutes("fetched_at")
     )
-    hit = c.join(keyed, ["instrument_token", "fetch_minute"], "inner").where(
-        (F.col("fetched_at") >= F.col("requested_at"))
-        & (F.col("fetched_at") < F.col("requested_at") + F.expr("INTERVAL 1 MINUTE"))
+    return (
+        c.join(keyed, ["instrument_token", "fetch_minute"], "inner")
+        .where(
+            (F.col("fetched_at") >= F.col("requested_at"))
+            & (F.col("fetched_at") < F.col("requested_at") + F.expr("INTERVAL 1 MINUTE"))
+        )
+        .select(
+            "request_id", "symbol", "instrument_token", "exchange", "timestamp", "day", "date",
+            *CANDLE_VALUES,
+        )
     )
-    hit = hit.join(days, ["request_id", "day"], "left_semi")
+
+
+def request_fetch(requests: DataFrame, days: DataFrame, candles: DataFrame) -> DataFrame:
+    """Each loading request's own fetch, conformed, exact repeats removed.
+
+    ``days`` is ``request_id, day``: a candle belongs to a request when the
+    request fetched it and its wall time falls on one of the request's days.
+    Candles equal in time string and all values collapse, whatever their
+    fetch time.
+    """
+    hit = fetched_by_requests(requests, candles).join(days, ["request_id", "day"], "left_semi")
     return (
         hit.dropDuplicates(["request_id", "date", *CANDLE_VALUES])
         .select("request_id", "symbol", "instrument_token", "exchange", "timestamp", *CANDLE_VALUES)

@@ -280,3 +280,17 @@ def result_records_json_at(spark: SparkSession, root: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'daily-returns-json')}/daily_returns"
     write_json_records(daily_returns(_bars(spark, root)), path)
     return read_json_records(spark, DAILY_RETURNS_SCHEMA, path)
+
+
+# --- bar filters ---------------------------------------------------------------
+
+
+def default_list_bars_at(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated bars of the default list's tickers, every day."""
+    syms = F.broadcast(list_symbols(_lists(spark, root), DEFAULT_LIST))
+    return _bars(spark, root).join(syms, "symbol", "left_semi").drop("date")
+
+
+def range_bars_at(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated bars on the days of the fixed dashboard range, whole days."""
+    return in_date_range(_bars(spark, root), RANGE_START, RANGE_END).drop("date")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions.calendar import yyyymm
-from candela.operators.candles import covered_candles, request_fetch, with_wall_time
+from candela.operators.candles import covered_candles, fetched_by_requests, request_fetch, with_wall_time
 from candela.operators.chunks import chunk_days, date_chunk_plan
 from candela.operators.latest import latest_version
 from candela.operators.resolution import resolve_tokens
@@ -365,3 +365,64 @@ def universe_backfill_at(spark: SparkSession, root: str) -> DataFrame:
         "2024-12-31",
     )
     return bar_tables.read_latest(spark, EQUITY_BARS, run.table)
+
+
+# --- single steps of the load, over the landed tables ------------------------
+
+
+def covered_candles_at(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed candle on a day some loading request covers, as a bar row.
+
+    Versions are kept (one row per distinct candle and fetch), stamped with
+    the requested ticker and exchange.
+    """
+    requests, dump, candles = read_equity_inputs(spark, root)
+    rows = plan_equity_load(requests, dump).candidate_rows(candles)
+    return rows.select(*EQUITY_BARS.columns, "fetched_at").distinct()
+
+
+def chunk_fetches(plan: EquityLoadPlan, candles: DataFrame) -> DataFrame:
+    """The bag union of every chunk fetch, before repeats are dropped.
+
+    A day shared by two neighbouring chunks is fetched by both, so its
+    candles appear twice, as they would from two vendor calls.
+    """
+    chunk_rows = plan.chunks.select(
+        "request_id", "chunk_no", F.explode(F.sequence("chunk_start", "chunk_end")).alias("day")
+    )
+    fetch = fetched_by_requests(
+        plan.loading.select("request_id", "symbol", "exchange", "instrument_token", "requested_at"), candles
+    )
+    return fetch.join(chunk_rows, ["request_id", "day"]).drop("day", "date")
+
+
+def chunk_fetch_union_at(spark: SparkSession, root: str) -> DataFrame:
+    requests, dump, candles = read_equity_inputs(spark, root)
+    return chunk_fetches(plan_equity_load(requests, dump), candles)
+
+
+def token_matches_at(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Resolved ``(symbol, exchange)`` pairs of one ``match_kind``."""
+    requests, dump, _ = read_equity_inputs(spark, root)
+    res = resolve_tokens(requests.select("symbol", "exchange"), dump)
+    return res.where(F.col("match_kind") == F.lit(kind))
+
+
+def exact_token_matches_at(spark: SparkSession, root: str) -> DataFrame:
+    return token_matches_at(spark, root, "exact")
+
+
+def fallback_token_matches_at(spark: SparkSession, root: str) -> DataFrame:
+    return token_matches_at(spark, root, "fallback")
+
+
+def unresolved_symbols_at(spark: SparkSession, root: str) -> DataFrame:
+    return token_matches_at(spark, root, "none")
+
+
+def equity_bars_append_at(spark: SparkSession, root: str) -> DataFrame:
+    """Append every covered candle to a fresh table; every stored row, read back."""
+    requests, dump, candles = read_equity_inputs(spark, root)
+    table = f"{new_run_dir(spark, 'equity-append')}/bars"
+    bar_tables.append_rows(plan_equity_load(requests, dump).candidate_rows(candles), EQUITY_BARS, table)
+    return bar_tables.read_stored(spark, EQUITY_BARS, table)

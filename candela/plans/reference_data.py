@@ -119,3 +119,19 @@ def candle_anomaly_report_at(spark: SparkSession, root: str) -> DataFrame:
 
 def candle_timestamps_at(spark: SparkSession, root: str) -> DataFrame:
     return candle_timestamps(read_input(spark, root, "equity_candles"))
+
+
+def constituent_lists_at(spark: SparkSession, root: str) -> DataFrame:
+    """Both constituent lists, every row as stored, with its file position."""
+    return read_input(spark, root, "index_lists")
+
+
+def instrument_master_at(spark: SparkSession, root: str) -> DataFrame:
+    """The whole instrument master, read with its declared schema."""
+    return read_input(spark, root, "instrument_dump")
+
+
+def instrument_normalize_at(spark: SparkSession, root: str, fetched_at: dt.datetime | None = None) -> DataFrame:
+    """The instrument master with ``id``, parsed expiries and the load time."""
+    when = fetched_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return normalize_instruments(read_input(spark, root, "instrument_dump"), when)

@@ -48,3 +48,17 @@ bars_4h_at = partial(resampled_at, interval="4h")
 bars_day_at = partial(resampled_at, interval="d")
 bars_week_at = partial(resampled_at, interval="w")
 bars_month_at = partial(resampled_at, interval="mo")
+
+
+def all_intervals_at(spark: SparkSession, root: str) -> DataFrame:
+    """Bars of every declared interval of a minute or more, tagged by interval."""
+    bars = equity_bars_at(spark, root)
+    parts = [
+        resample_bars(bars, name).select(F.lit(name).alias("interval"), "*")
+        for name, secs in INTERVAL_SECONDS.items()
+        if secs >= SOURCE_BAR_SECONDS
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
