@@ -36,11 +36,21 @@ def write_csv_snapshot(df: DataFrame, path: str) -> None:
     )
 
 
+# Nulls are written as empty unquoted fields and empty strings as "".  Reading
+# with a null marker that cannot occur in the text (NUL) keeps the two apart.
+_NO_NULL_MARKER = "\u0000"
+
+
 def read_csv_snapshot(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
-    """Read a CSV snapshot with its header and an explicit schema."""
+    """Read a CSV snapshot with its header and an explicit schema.
+
+    Empty unquoted fields read as null and quoted empty strings as empty
+    strings, so a snapshot reads back exactly as it was written.
+    """
     return (
         spark.read.schema(schema)
         .option("header", "true")
+        .option("nullValue", _NO_NULL_MARKER)
         .option("escape", '"')
         .option("multiLine", "true")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")

@@ -1,0 +1,5 @@
+SELECT instrument_token, exchange, tradingsymbol, name, instrument_type, segment,
+       exchange || ':' || tradingsymbol AS id,
+       CAST(try_strptime(nullif(trim(expiry), ''), '%Y-%m-%d') AS DATE) AS expiry,
+       strike, lot_size, dump_pos
+FROM instrument_dump

@@ -1,0 +1 @@
+SELECT * FROM instrument_dump

@@ -1,0 +1 @@
+SELECT * FROM index_lists
