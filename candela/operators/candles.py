@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.functions.calendar import CANDLE_TIME_PATTERN, date_label, epoch_minutes, trade_date, wall_time, yyyymm
+from candela.functions.calendar import (
+    CANDLE_TIME_PATTERN,
+    date_label,
+    epoch_minutes,
+    trade_date,
+    wall_time,
+    yyyymm,
+)
 
 CANDLE_VALUES = ("open", "high", "low", "close", "volume")
 
@@ -113,7 +122,25 @@ def request_fetch(requests: DataFrame, days: DataFrame, candles: DataFrame) -> D
     fetch time.
     """
     hit = fetched_by_requests(requests, candles).join(days, ["request_id", "day"], "left_semi")
+    # ticker, token and exchange are fixed per request and the wall time is a
+    # function of the time string, so a plain distinct drops exactly the
+    # repeats and stays a hash aggregation
     return (
-        hit.dropDuplicates(["request_id", "date", *CANDLE_VALUES])
-        .select("request_id", "symbol", "instrument_token", "exchange", "timestamp", *CANDLE_VALUES)
+        hit.select(
+            "request_id", "symbol", "instrument_token", "exchange", "date", "timestamp", *CANDLE_VALUES
+        )
+        .distinct()
+        .drop("date")
     )
+
+
+def candle_day_range(start, end) -> Column:
+    """A filter on raw candle time strings for the days ``start..end``.
+
+    Well-formed time strings sort like their dates, so this string range keeps
+    every candle of those days; it reaches the Parquet scan, unlike a filter
+    on the parsed wall time.  Rows it lets through are still checked exactly.
+    """
+    lo = dt.date.fromisoformat(str(start))
+    hi = dt.date.fromisoformat(str(end)) + dt.timedelta(days=1)
+    return (F.col("date") >= F.lit(lo.isoformat())) & (F.col("date") < F.lit(hi.isoformat()))

@@ -55,7 +55,10 @@ def load_rejects(requests: DataFrame, resolved: DataFrame) -> DataFrame:
     tokens = resolved.select("symbol", "exchange", "instrument_token")
     joined = requests.join(tokens, ["symbol", "exchange"], "left")
     reason = (
-        F.when(~F.coalesce(F.col("interval") == F.lit(LOADED_INTERVAL), F.lit(False)), F.lit("unsupported_interval"))
+        F.when(
+            ~F.coalesce(F.col("interval") == F.lit(LOADED_INTERVAL), F.lit(False)),
+            F.lit("unsupported_interval"),
+        )
         .when(~F.coalesce(F.col("from_date") <= F.col("to_date"), F.lit(False)), F.lit("reversed_range"))
         .when(F.col("instrument_token").isNull(), F.lit("unresolved"))
     )

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candela.operators.daily import daily_open_close, daily_returns, daily_volatility, in_date_range, latest_day
+from candela.operators.daily import (
+    daily_open_close,
+    daily_returns,
+    daily_volatility,
+    in_date_range,
+    latest_day,
+)
 from candela.operators.grid import volatility_grid_cells, volatility_matrix
 from candela.operators.metadata import industry_enrich, list_sectors, list_symbols, sector_enrich
 from candela.operators.summary import average_return, return_labels, return_scale_bounds, scale_bound
@@ -33,8 +39,8 @@ DEFAULT_START, DEFAULT_END = "2024-01-01", "2024-12-31"
 RANGE_START, RANGE_END = "2024-01-03", "2024-02-15"
 
 
-def _bars(spark: SparkSession, root: str) -> DataFrame:
-    return equity_bars_at(spark, root, keep_date=True)
+def _bars(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    return equity_bars_at(spark, root, keep_date=True, start=start, end=end)
 
 
 def _lists(spark: SparkSession, root: str) -> DataFrame:
@@ -72,13 +78,15 @@ def bars_for(bars: DataFrame, symbols: DataFrame, start, end) -> DataFrame:
 def daily_returns_range_at(spark: SparkSession, root: str) -> DataFrame:
     """Daily returns of the default list's tickers over the fixed range."""
     syms = list_symbols(_lists(spark, root), DEFAULT_LIST)
-    return daily_returns(bars_for(_bars(spark, root), syms, RANGE_START, RANGE_END))
+    bars = _bars(spark, root, RANGE_START, RANGE_END)
+    return daily_returns(bars_for(bars, syms, RANGE_START, RANGE_END))
 
 
 def daily_volatility_range_at(spark: SparkSession, root: str) -> DataFrame:
     """Daily volatility of the default list's tickers over the fixed range."""
     syms = list_symbols(_lists(spark, root), DEFAULT_LIST)
-    return daily_volatility(bars_for(_bars(spark, root), syms, RANGE_START, RANGE_END))
+    bars = _bars(spark, root, RANGE_START, RANGE_END)
+    return daily_volatility(bars_for(bars, syms, RANGE_START, RANGE_END))
 
 
 # --- returns summaries and treemap ------------------------------------------
@@ -145,7 +153,8 @@ def industry_snapshot_treemap_at(spark: SparkSession, root: str) -> DataFrame:
     """Default-list tickers on their latest day in the default range, by industry."""
     lists = _lists(spark, root)
     syms = list_symbols(lists, DEFAULT_LIST)
-    daily = daily_returns(bars_for(_bars(spark, root), syms, DEFAULT_START, DEFAULT_END), ordered=False)
+    bars = _bars(spark, root, DEFAULT_START, DEFAULT_END)
+    daily = daily_returns(bars_for(bars, syms, DEFAULT_START, DEFAULT_END), ordered=False)
     snap = latest_day(daily)
     return industry_rollup(snap, industry_enrich(snap.select("symbol"), lists, BROAD_LIST))
 
@@ -255,10 +264,12 @@ def dashboard_initial_view_at(spark: SparkSession, root: str) -> DataFrame:
     """The first page: default-list returns treemap over the default range."""
     lists = _lists(spark, root)
     syms = list_symbols(lists, DEFAULT_LIST)
-    daily = daily_returns(bars_for(_bars(spark, root), syms, DEFAULT_START, DEFAULT_END), ordered=False)
+    bars = _bars(spark, root, DEFAULT_START, DEFAULT_END)
+    daily = daily_returns(bars_for(bars, syms, DEFAULT_START, DEFAULT_END), ordered=False)
     avg = average_return(daily.withColumn("request_id", F.lit(0).cast("bigint")), by=("request_id",))
     nodes = sector_treemap_nodes(avg, F.broadcast(list_sectors(lists, DEFAULT_LIST)), by=("request_id",))
-    bound = nodes.where(F.col("node_type") == F.lit("symbol")).select(scale_bound(F.col("avg_return"))).scalar()
+    symbols = nodes.where(F.col("node_type") == F.lit("symbol"))
+    bound = symbols.select(scale_bound(F.col("avg_return"))).scalar()
     return nodes.withColumn("color_max", bound)
 
 
@@ -293,4 +304,4 @@ def default_list_bars_at(spark: SparkSession, root: str) -> DataFrame:
 
 def range_bars_at(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated bars on the days of the fixed dashboard range, whole days."""
-    return in_date_range(_bars(spark, root), RANGE_START, RANGE_END).drop("date")
+    return in_date_range(_bars(spark, root, RANGE_START, RANGE_END), RANGE_START, RANGE_END).drop("date")

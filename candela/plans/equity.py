@@ -26,7 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions.calendar import yyyymm
-from candela.operators.candles import covered_candles, fetched_by_requests, request_fetch, with_wall_time
+from candela.operators.candles import (
+    candle_day_range,
+    covered_candles,
+    fetched_by_requests,
+    request_fetch,
+    with_wall_time,
+)
 from candela.operators.chunks import chunk_days, date_chunk_plan
 from candela.operators.latest import latest_version
 from candela.operators.resolution import resolve_tokens
@@ -100,10 +106,25 @@ def latest_bars(rows: DataFrame, keep_date: bool = False) -> DataFrame:
 
 
 def equity_bars(
-    requests: DataFrame, dump: DataFrame, candles: DataFrame, keep_date: bool = False
+    requests: DataFrame,
+    dump: DataFrame,
+    candles: DataFrame,
+    keep_date: bool = False,
+    start=None,
+    end=None,
 ) -> DataFrame:
-    """The deduplicated equity bars a full backfill of ``requests`` stores."""
+    """The deduplicated equity bars a full backfill of ``requests`` stores.
+
+    With ``start`` and ``end`` only the bars of those days are produced, and
+    the day range is pushed to the candle scan as a range on the raw time
+    strings.
+    """
     plan = plan_equity_load(requests, dump)
+    if start is not None and end is not None:
+        candles = candles.where(candle_day_range(start, end))
+        plan.days = plan.days.where(
+            F.col("day").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))
+        )
     rows = plan.candidate_rows(candles).withColumnRenamed("day", "date")
     return latest_bars(rows, keep_date=keep_date)
 
@@ -117,9 +138,11 @@ def read_equity_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
     )
 
 
-def equity_bars_at(spark: SparkSession, root: str, keep_date: bool = False) -> DataFrame:
+def equity_bars_at(
+    spark: SparkSession, root: str, keep_date: bool = False, start=None, end=None
+) -> DataFrame:
     """:func:`equity_bars` over the landed tables in ``root``."""
-    return equity_bars(*read_equity_inputs(spark, root), keep_date=keep_date)
+    return equity_bars(*read_equity_inputs(spark, root), keep_date=keep_date, start=start, end=end)
 
 
 @dataclass
@@ -191,7 +214,9 @@ def run_equity_backfill(
             days=plan.days.join(batch_loading.select("request_id"), "request_id", "left_semi"),
         )
         bar_tables.append_rows(part.candidate_rows(candles), EQUITY_BARS, table)
-        units = part.loading.select(F.col("request_id").alias("unit"), F.lit(None).cast("bigint").alias("rows"))
+        units = part.loading.select(
+            F.col("request_id").alias("unit"), F.lit(None).cast("bigint").alias("rows")
+        )
         bar_tables.record_loads(units, batch, table)
         written.append(batch)
     finished = len(written) == len(groups)
@@ -233,7 +258,8 @@ def reconcile_requests(
         fetched = (
             plan.days.select("request_id", "instrument_token", "day")
             .join(with_wall_time(candles), ["instrument_token", "day"])
-            .dropDuplicates(["request_id", "date", "open", "high", "low", "close", "volume"])
+            .select("request_id", "date", "open", "high", "low", "close", "volume")
+            .distinct()
         )
     batch = fetched.groupBy("request_id").agg(F.count(F.lit(1)).alias("batch_rows"))
     per_day = stored.groupBy("symbol", F.to_date("timestamp").alias("day")).agg(

@@ -60,7 +60,9 @@ def normalize_instruments(dump: DataFrame, fetched_at: dt.datetime) -> DataFrame
     )
 
 
-def instrument_snapshot_at(spark: SparkSession, root: str, fetched_at: dt.datetime | None = None) -> DataFrame:
+def instrument_snapshot_at(
+    spark: SparkSession, root: str, fetched_at: dt.datetime | None = None
+) -> DataFrame:
     """Overwrite a CSV snapshot of the whole instrument master and read it back."""
     when = fetched_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     snap = normalize_instruments(read_input(spark, root, "instrument_dump"), when)
@@ -90,7 +92,9 @@ def token_resolution_at(spark: SparkSession, root: str) -> DataFrame:
     return resolve_tokens(requests.select("symbol", "exchange"), read_input(spark, root, "instrument_dump"))
 
 
-def universe_pairs(lists: DataFrame, list_name: str = UNIVERSE_LIST, exchange: str = UNIVERSE_EXCHANGE) -> DataFrame:
+def universe_pairs(
+    lists: DataFrame, list_name: str = UNIVERSE_LIST, exchange: str = UNIVERSE_EXCHANGE
+) -> DataFrame:
     """Distinct tickers of a list, as stored, on one exchange."""
     return list_symbols(lists, list_name).withColumn("exchange", F.lit(exchange))
 
@@ -131,7 +135,9 @@ def instrument_master_at(spark: SparkSession, root: str) -> DataFrame:
     return read_input(spark, root, "instrument_dump")
 
 
-def instrument_normalize_at(spark: SparkSession, root: str, fetched_at: dt.datetime | None = None) -> DataFrame:
+def instrument_normalize_at(
+    spark: SparkSession, root: str, fetched_at: dt.datetime | None = None
+) -> DataFrame:
     """The instrument master with ``id``, parsed expiries and the load time."""
     when = fetched_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return normalize_instruments(read_input(spark, root, "instrument_dump"), when)

@@ -130,7 +130,8 @@ class BarTable:
     ``version`` orders the stored versions of one key, best first: every entry
     is compared descending with nulls lowest, so the first row wins.  The
     version columns that are not reader columns are stored as well, which lets
-    any later read or compaction pick the same winner.
+    any later read or compaction pick the same winner.  ``write_cluster``
+    groups rows into write tasks: each task then writes few partitions.
     """
 
     name: str
@@ -138,6 +139,7 @@ class BarTable:
     key: tuple[str, ...]
     version: tuple[str, ...]
     partition_by: tuple[str, ...]
+    write_cluster: tuple[str, ...] = ()
     types: dict[str, T.DataType] = field(default_factory=dict)
 
     @property
@@ -181,6 +183,7 @@ EQUITY_BARS = BarTable(
     key=("symbol", "timestamp"),
     version=("fetched_at", "close", "volume", "open", "high", "low"),
     partition_by=("yyyymm",),
+    write_cluster=("yyyymm", "symbol"),
     types=_BAR_TYPES,
 )
 
@@ -193,6 +196,7 @@ FUTURES_BARS = BarTable(
     key=("symbol", "expiry", "timestamp"),
     version=("fetched_at", "load_id", "close", "volume", "oi", "open", "high", "low"),
     partition_by=("yyyymm", "expiry"),
+    write_cluster=("yyyymm", "expiry", "symbol"),
     types=_BAR_TYPES,
 )
 
@@ -205,5 +209,6 @@ OPTIONS_BARS = BarTable(
     key=("exchange", "symbol", "expiry", "strike", "opt_type", "timestamp"),
     version=("fetched_at", "load_id", "close", "volume", "oi", "open", "high", "low"),
     partition_by=("yyyymm",),
+    write_cluster=("yyyymm", "symbol", "expiry"),
     types=_BAR_TYPES,
 )

@@ -97,24 +97,36 @@ def read_latest(
     return latest.select(*cols)
 
 
-def append_rows(rows: DataFrame, spec: BarTable, path: str) -> None:
-    """Append rows, range-partitioned and sorted by the table's sort key.
-
-    Range partitioning on ``(partition columns, key)`` gives every task a
-    contiguous slice of one month, so files are sorted by key and a hot ticker
-    is split over several tasks instead of landing on one.  Identical rows are
-    dropped on the way; that reuses the range shuffle.
+def _write_sorted(rows: DataFrame, spec: BarTable, path: str, mode: str) -> None:
+    """Write rows grouped by ``spec.write_cluster`` and sorted by key in each file.
+
+    The rebalance hint hash-partitions on the cluster columns, so a task
+    writes only a few month partitions, and lets adaptive execution split a
+    hot cluster (one ticker holding a third of a month) over several tasks
+    and merge small ones.  Unlike a range partitioning it needs no sampling
+    pass over the input.
     """
     sort = list(spec.sort_columns)
-    (
+    writer = (
         rows.select(*spec.stored_columns)
-        .repartitionByRange(*sort)
-        .dropDuplicates()
+        .hint("rebalance", *spec.write_cluster)
         .sortWithinPartitions(*sort)
-        .write.mode("append")
+        .write.mode(mode)
         .partitionBy(*spec.partition_by)
-        .parquet(path)
     )
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def append_rows(rows: DataFrame, spec: BarTable, path: str) -> None:
+    """Append rows to the table, every version kept.
+
+    Identical rows (a candle delivered twice) are not filtered here: they
+    rank equal on every read and compaction drops them, so filtering them
+    would cost a shuffle for nothing.
+    """
+    _write_sorted(rows, spec, path, "append")
 
 
 def completed_loads(spark: SparkSession, path: str) -> DataFrame:
@@ -124,9 +136,10 @@ def completed_loads(spark: SparkSession, path: str) -> DataFrame:
 
 def record_loads(units: DataFrame, batch: str, path: str) -> None:
     """Record load units (``unit``, ``rows``) as finished under ``batch``."""
-    units.select(F.lit(batch).alias("batch"), F.col("unit").cast("bigint"), F.col("rows").cast("bigint")).coalesce(
-        1
-    ).write.mode("append").parquet(f"{path}/{LOAD_LOG}")
+    log = units.select(
+        F.lit(batch).alias("batch"), F.col("unit").cast("bigint"), F.col("rows").cast("bigint")
+    )
+    log.coalesce(1).write.mode("append").parquet(f"{path}/{LOAD_LOG}")
 
 
 def months_with_superseded_rows(spark: SparkSession, spec: BarTable, path: str) -> list[int]:
@@ -153,13 +166,5 @@ def compact(spark: SparkSession, spec: BarTable, path: str) -> list[int]:
         return []
     stored = read_stored(spark, spec, path, months)
     latest = latest_version(stored, spec.key, spec.version)
-    sort = list(spec.sort_columns)
-    (
-        latest.repartitionByRange(*sort)
-        .sortWithinPartitions(*sort)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*spec.partition_by)
-        .parquet(path)
-    )
+    _write_sorted(latest, spec, path, "overwrite")
     return months

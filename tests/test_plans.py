@@ -56,3 +56,11 @@ def test_results_do_not_depend_on_partitions_or_zone(spark, data_dir):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     a, b = diff_rows(other, base, list(base.columns), tol=0.0)
     assert not a and not b
+
+
+def test_ranged_queries_push_the_day_range_to_the_candle_scan(spark, data_dir):
+    df = dashboard.daily_returns_range_at(spark, os.path.join(data_dir, "sf0.001"))
+    plan = physical(df)
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "fetched_at" in line]
+    assert scans and all("GreaterThanOrEqual(date,2024-01-03)" in line for line in scans)
+    assert all("LessThan(date,2024-02-16)" in line for line in scans)
