@@ -35,10 +35,10 @@ LOAD_LOG_SCHEMA = T.StructType(
 )
 
 
-def _read_or_empty(spark: SparkSession, schema: T.StructType, path: str, reader=None) -> DataFrame:
+def _read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """The Parquet folder at ``path``, or no rows when nothing was written yet."""
     try:
-        r = spark.read.schema(schema)
-        return (reader or (lambda rd, p: rd.parquet(p)))(r, path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return spark.createDataFrame([], schema)
