@@ -213,7 +213,7 @@ def run_equity_backfill(
             chunks=plan.chunks,
             days=plan.days.join(batch_loading.select("request_id"), "request_id", "left_semi"),
         )
-        bar_tables.append_rows(part.candidate_rows(candles), EQUITY_BARS, table)
+        bar_tables.append_rows(part.candidate_rows(_days_of(part, candles)), EQUITY_BARS, table)
         units = part.loading.select(
             F.col("request_id").alias("unit"), F.lit(None).cast("bigint").alias("rows")
         )
@@ -226,6 +226,19 @@ def run_equity_backfill(
     return BackfillRun(table, rejects_path, recon_path, written, finished)
 
 
+def _days_of(plan: EquityLoadPlan, candles: DataFrame) -> DataFrame:
+    """The candles limited to the span of days a batch covers.
+
+    The span is collected (two dates) and applied as a range on the raw time
+    strings, so a batch reads only the candle row groups of its own days
+    instead of the whole landed table.
+    """
+    lo, hi = plan.days.agg(F.min("day"), F.max("day")).first()
+    if lo is None:
+        return candles.limit(0)
+    return candles.where(candle_day_range(lo, hi))
+
+
 def _group_days(days: list[int], batch_days: int | None) -> list[list[int]]:
     """Group sorted ``yyyyMMdd`` load days into batches of ``batch_days`` days."""
     if not days:

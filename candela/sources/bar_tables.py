@@ -142,26 +142,33 @@ def record_loads(units: DataFrame, batch: str, path: str) -> None:
     log.coalesce(1).write.mode("append").parquet(f"{path}/{LOAD_LOG}")
 
 
-def months_with_superseded_rows(spark: SparkSession, spec: BarTable, path: str) -> list[int]:
+def months_with_superseded_rows(
+    spark: SparkSession, spec: BarTable, path: str, months: Sequence[int] | None = None
+) -> list[int]:
     """Months that store more than one row for some key.
 
+    Only ``months`` are inspected when given (the months a load just wrote,
+    say), so the check costs what was loaded rather than the whole table.
     The result is a list of month numbers, bounded by the calendar.
     """
-    stored = read_stored(spark, spec, path)
+    stored = read_stored(spark, spec, path, months)
     dup = stored.groupBy("yyyymm", *spec.key).count().where(F.col("count") > 1)
     return sorted(r[0] for r in dup.select("yyyymm").distinct().collect())
 
 
-def compact(spark: SparkSession, spec: BarTable, path: str) -> list[int]:
+def compact(
+    spark: SparkSession, spec: BarTable, path: str, months: Sequence[int] | None = None
+) -> list[int]:
     """Rewrite every month that holds superseded rows, keeping the latest only.
 
     Months are rewritten whole with a dynamic partition overwrite: the new
     files are staged and each month's folder is swapped only when every task
     has finished, so reads of other months are never disturbed.  Months
     without superseded rows are not touched, and a second run finds nothing
-    to do.  Returns the rewritten months.
+    to do.  ``months`` limits the check to those months.  Returns the
+    rewritten months.
     """
-    months = months_with_superseded_rows(spark, spec, path)
+    months = months_with_superseded_rows(spark, spec, path, months)
     if not months:
         return []
     stored = read_stored(spark, spec, path, months)
