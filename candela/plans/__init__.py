@@ -1,0 +1 @@
+"""Jobs: loads, table maintenance and the dashboard's queries, composed from operators."""

@@ -1,0 +1 @@
+"""Structured Streaming ingest into the bar tables."""
