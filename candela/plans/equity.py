@@ -197,11 +197,12 @@ def run_equity_backfill(
     pending = loading.join(done, "request_id", "left_anti")
     if batch_days is None:
         # one write for everything pending; no need to plan batches first
-        groups = [] if pending.isEmpty() else [[]]
+        groups = [[]]
     else:
         pending_days = sorted(r[0] for r in pending.select("load_day").distinct().collect())
         groups = _group_days(pending_days, batch_days)
     written: list[str] = []
+    handled = 0
     for group in groups[: max_batches if max_batches is not None else len(groups)]:
         batch = f"{group[0]}-{group[-1]}" if group else "all"
         batch_loading = pending.where(F.col("load_day").isin(*group)) if group else pending
@@ -213,30 +214,33 @@ def run_equity_backfill(
             chunks=plan.chunks,
             days=plan.days.join(batch_loading.select("request_id"), "request_id", "left_semi"),
         )
-        bar_tables.append_rows(part.candidate_rows(_days_of(part, candles)), EQUITY_BARS, table)
+        handled += 1
+        span = _day_span(part)
+        if span is None:
+            continue
+        batch_candles = candles.where(candle_day_range(*span))
+        bar_tables.append_rows(part.candidate_rows(batch_candles), EQUITY_BARS, table)
         units = part.loading.select(
             F.col("request_id").alias("unit"), F.lit(None).cast("bigint").alias("rows")
         )
         bar_tables.record_loads(units, batch, table)
         written.append(batch)
-    finished = len(written) == len(groups)
+    finished = handled == len(groups)
     if finished:
         stored = bar_tables.read_latest(spark, EQUITY_BARS, table)
         reconcile_requests(plan, candles, stored, own_fetch).write.mode("overwrite").parquet(recon_path)
     return BackfillRun(table, rejects_path, recon_path, written, finished)
 
 
-def _days_of(plan: EquityLoadPlan, candles: DataFrame) -> DataFrame:
-    """The candles limited to the span of days a batch covers.
+def _day_span(plan: EquityLoadPlan):
+    """First and last day a batch covers, or None when it has no requests.
 
-    The span is collected (two dates) and applied as a range on the raw time
-    strings, so a batch reads only the candle row groups of its own days
-    instead of the whole landed table.
+    The span (two dates) is applied to the candles as a range on the raw
+    time strings, so a batch reads only the candle row groups of its own
+    days instead of the whole landed table.
     """
     lo, hi = plan.days.agg(F.min("day"), F.max("day")).first()
-    if lo is None:
-        return candles.limit(0)
-    return candles.where(candle_day_range(lo, hi))
+    return None if lo is None else (lo, hi)
 
 
 def _group_days(days: list[int], batch_days: int | None) -> list[list[int]]:
