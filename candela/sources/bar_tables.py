@@ -35,7 +35,7 @@ LOAD_LOG_SCHEMA = T.StructType(
 )
 
 
-def _read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+def read_parquet_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
     """The Parquet folder at ``path``, or no rows when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -52,7 +52,7 @@ def read_stored(
     months: Sequence[int] | None = None,
 ) -> DataFrame:
     """Every stored row, versions included, optionally limited to ``months``."""
-    df = _read_or_empty(spark, spec.schema(), path)
+    df = read_parquet_or_empty(spark, spec.schema(), path)
     if months is not None:
         df = df.where(F.col("yyyymm").isin(*[int(m) for m in months]))
     return df.select(*spec.stored_columns)
@@ -131,7 +131,7 @@ def append_rows(rows: DataFrame, spec: BarTable, path: str) -> None:
 
 def completed_loads(spark: SparkSession, path: str) -> DataFrame:
     """``batch, unit, rows`` for every load unit recorded as finished."""
-    return _read_or_empty(spark, LOAD_LOG_SCHEMA, f"{path}/{LOAD_LOG}")
+    return read_parquet_or_empty(spark, LOAD_LOG_SCHEMA, f"{path}/{LOAD_LOG}")
 
 
 def record_loads(units: DataFrame, batch: str, path: str) -> None:
