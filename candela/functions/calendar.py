@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A vendor candle time: local date and clock time followed by the UTC offset,
-# for example 2024-01-02 09:15:00+05:30.
-CANDLE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
+# A vendor candle time: local date and clock time followed by the UTC offset
+# as hours 00-23 and minutes 00-59, for example 2024-01-02 09:15:00+05:30.
+CANDLE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]([01]\d|2[0-3]):[0-5]\d$"
 
 _EPOCH = "1970-01-01 00:00:00"
 

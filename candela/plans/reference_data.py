@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candela.functions.text import strip_unicode_space
 from candela.functions.tickers import exchange_suffix
 from candela.operators.candles import candle_anomalies, candle_timestamps
 from candela.operators.chunks import date_chunk_plan
@@ -47,10 +48,10 @@ SNAPSHOT_SCHEMA = T.StructType(
 def normalize_instruments(dump: DataFrame, fetched_at: dt.datetime) -> DataFrame:
     """Add the exchange-qualified ``id`` and the load time; parse ``expiry``.
 
-    An empty, blank or null expiry becomes null.
+    An empty, blank (any Unicode whitespace) or null expiry becomes null.
     """
     stamp = F.lit(fetched_at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-    expiry = F.try_to_date(F.nullif(F.trim(F.col("expiry")), F.lit("")), "yyyy-MM-dd")
+    expiry = F.try_to_date(F.nullif(strip_unicode_space(F.col("expiry")), F.lit("")), "yyyy-MM-dd")
     return dump.select(
         "instrument_token", "exchange", "tradingsymbol", "name", "instrument_type", "segment",
         instrument_id().alias("id"),

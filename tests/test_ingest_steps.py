@@ -114,13 +114,21 @@ def test_rejects_and_validation(spark):
 
 def test_wall_time_drops_the_offset_in_any_session_zone(spark):
     df = spark.createDataFrame(
-        [("2024-01-02 09:15:00+05:30",), ("2024-03-10 02:30:00-05:00",), ("2024-02-30 09:15:00+05:30",), ("2024-01-02T09:15:00+05:30",), (None,)],
+        [
+            ("2024-01-02 09:15:00+05:30",),
+            ("2024-03-10 02:30:00-05:00",),
+            ("2024-02-30 09:15:00+05:30",),
+            ("2024-01-02T09:15:00+05:30",),
+            ("2024-01-02 09:15:00+05:61",),
+            ("2024-01-02 09:15:00",),
+            (None,),
+        ],
         "d string",
     )
     for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
         spark.conf.set("spark.sql.session.timeZone", tz)
         got = [r[0] for r in df.select(wall_time(F.col("d"))).collect()]
-        assert got == [dt.datetime(2024, 1, 2, 9, 15), dt.datetime(2024, 3, 10, 2, 30), None, None, None]
+        assert got == [dt.datetime(2024, 1, 2, 9, 15), dt.datetime(2024, 3, 10, 2, 30), None, None, None, None, None]
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
