@@ -12,22 +12,27 @@ def volatility_grid_cells(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFra
     """``[*by], symbol, date_label, volatility`` for every symbol x date.
 
     Symbols and dates are those present in ``daily`` (within each ``by``
-    group).  Each symbol is expanded over its group's sorted date list, whose
-    length is bounded by the calendar, and the values are attached with an
-    equi-join; a missing pair gets a null.
+    group); ``daily`` holds one row per ``[*by], symbol, date``.  One
+    aggregation gathers each symbol's values into a date-keyed map, whose size
+    is bounded by the trading calendar, and each symbol is expanded over its
+    group's sorted date list with a lookup in that map, so ``daily`` is
+    computed once and no join on ``(symbol, date)`` is needed.  A missing pair
+    gets a null.
     """
-    dates = daily.groupBy(*by).agg(F.array_sort(F.collect_set("date")).alias("dates")) if by else None
-    symbols = daily.select(*by, "symbol").distinct()
+    per_symbol = daily.groupBy(*by, "symbol").agg(
+        F.map_from_entries(F.collect_list(F.struct("date", "volatility"))).alias("vals")
+    )
     if by:
-        cells = symbols.join(dates, list(by), "inner").select(
-            *by, "symbol", F.explode("dates").alias("date")
-        )
+        dates = daily.groupBy(*by).agg(F.array_sort(F.collect_set("date")).alias("dates"))
+        cells = per_symbol.join(dates, list(by), "inner")
     else:
         all_dates = daily.select(F.array_sort(F.collect_set("date"))).scalar()
-        cells = symbols.select("symbol", F.explode(all_dates).alias("date"))
-    vals = daily.select(*by, "symbol", "date", "volatility")
-    return cells.join(vals, [*by, "symbol", "date"], "left").select(
-        *by, "symbol", date_label("date").alias("date_label"), "volatility"
+        cells = per_symbol.withColumn("dates", all_dates)
+    return cells.select(*by, "symbol", F.explode("dates").alias("date"), "vals").select(
+        *by,
+        "symbol",
+        date_label("date").alias("date_label"),
+        F.try_element_at("vals", F.col("date")).alias("volatility"),
     )
 
 
