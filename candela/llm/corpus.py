@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candela.session import new_run_dir
@@ -22,3 +24,8 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer file in ``folder``, by default that of ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

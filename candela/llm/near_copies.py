@@ -19,8 +19,9 @@ Groups too large for one task are cut into blocks, and pairs of blocks joined.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -30,20 +31,22 @@ from pyspark.sql import functions as F
 
 from candela.llm.components import connected_components
 from candela.llm.corpus import read_table, written
-from candela.llm.words import mixed, window_hashes, word_hashes
+from candela.llm.words import each_words, mixed, window_hashes
 
 PARTS = 40
 BLOCK_SHINGLES = 1 << 21  # shingles of one block: 16 MB
 FANOUT = 8
 
 
-def shingle_set(text: bytes | None, size: int) -> np.ndarray:
-    """Sorted hashes of the distinct ``size``-word shingles; A-Z in lower case.
+def shingle_sets(texts: Iterable[bytes | None], size: int) -> list[np.ndarray]:
+    """Sorted hashes of each text's distinct ``size``-word shingles; A-Z in lower case.
 
     A text with fewer words is one shingle; one without words has none.
     """
-    words = word_hashes(text or b"", lower=True)
-    return np.unique(window_hashes(words, min(size, len(words)) or 1))
+    return [
+        np.unique(window_hashes(words, min(size, len(words)) or 1))
+        for words in each_words(texts, lower=True)
+    ]
 
 
 def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -59,7 +62,7 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     for size_class in (own, own + 1):
         largest = t ** -(size_class + 1) if t < 1 else n
         parts = int((1 - t) / (1 + t) * 2 * largest) + 1
-        for turn in range(max(1, round(PARTS / parts))):
+        for turn in range(max(1, ceil(PARTS / 2 / parts))):
             values = shingles if not turn else np.sort(mixed(shingles + np.uint64(turn)))
             shown = min(parts, PARTS)
             edges = np.arange(shown + 1, dtype=np.float64) * (2.0**64 / parts)
@@ -68,7 +71,7 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
                 cuts[-1] = n
             full = np.flatnonzero(cuts[1:] > cuts[:-1])
             if len(full):
-                sums = np.add.reduceat(mixed(values[: cuts[-1]]), cuts[full])
+                sums = np.add.reduceat(values[: cuts[-1]], cuts[full])
                 label = (size_class << 16) + (turn << 8)
                 out.append(mixed(sums + mixed(full.astype(np.uint64) + np.uint64(label))))
     return np.unique(np.concatenate(out)).view(np.int64) if out else np.empty(0, np.int64)
@@ -77,7 +80,7 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
 def _signed(size: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(x, size) for x in batch["text"].cast(pa.binary()).to_pylist()]
+            sets = shingle_sets(batch["text"].cast(pa.binary()).to_pylist(), size)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
@@ -161,7 +164,7 @@ class _Tree:
 
 def _joined(size: int, percent: int):
     def join(group: pd.DataFrame) -> pd.DataFrame:
-        sets = [shingle_set((x or "").encode(), size) for x in group["text"]]
+        sets = shingle_sets([x.encode() if x else None for x in group["text"]], size)
         order = sorted((i for i, x in enumerate(sets) if len(x)), key=lambda i: int(sets[i][0]))
         root = _Tree([sets[i] for i in order], percent).join()
         ids = group["doc_id"].to_numpy()[order]

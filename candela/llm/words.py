@@ -7,6 +7,7 @@ Hashes are 64-bit and the same in every process.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -28,6 +29,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * _MULTIPLIER)
+_BYTE_VALUES[_SPACE] = 0
 _LOWER_VALUES = _BYTE_VALUES.copy()
 _LOWER_VALUES[65:91] = _BYTE_VALUES[97:123]
 
@@ -52,11 +54,12 @@ def word_hashes(text: bytes, lower: bool = False) -> np.ndarray:
     for stop in [*long, len(starts)]:
         while first < stop:
             last = max(first + 1, min(stop, int(np.searchsorted(ends, starts[first] + _SEGMENT))))
-            a, lengths = starts[first:last], ends[first:last] - starts[first:last]
-            offsets = np.cumsum(lengths) - lengths
-            place = np.arange(lengths.sum()) - np.repeat(offsets, lengths)
-            codes = values[data[place + np.repeat(a, lengths)]] * _POWERS[place]
-            out[first:last] = np.add.reduceat(codes, offsets)
+            begin, firsts = starts[first], (starts[first:last] - starts[first]).astype(np.int32)
+            size = int(ends[last - 1] - begin)
+            # Spaces count as zero, so each word may run up to the next one.
+            place = np.arange(size, dtype=np.int32) - np.repeat(firsts, np.diff(firsts, append=size))
+            codes = values[data[begin : begin + size]] * np.take(_POWERS, place, mode="clip")
+            out[first:last] = np.add.reduceat(codes, firsts)
             first = last
         if stop < len(starts):
             word = text[starts[stop] : ends[stop]]
@@ -66,6 +69,28 @@ def word_hashes(text: bytes, lower: bool = False) -> np.ndarray:
     return mixed(out)
 
 
+def each_words(texts: Iterable[bytes | None], lower: bool = False) -> Iterator[np.ndarray]:
+    """:func:`word_hashes` of every text; a null text has no words.
+
+    Short texts are hashed together, which is several times faster.
+    """
+    batch, size = [], 0
+    for text in texts:
+        batch.append(text or b"")
+        size += len(batch[-1]) + 1
+        if size >= _SEGMENT:
+            yield from _together(batch, lower)
+            batch, size = [], 0
+    yield from _together(batch, lower)
+
+
+def _together(batch: list[bytes], lower: bool) -> list[np.ndarray]:
+    joined = b" ".join(batch)
+    ends = np.cumsum([len(x) + 1 for x in batch])
+    cuts = np.searchsorted(word_bounds(joined)[0], ends)
+    return np.split(word_hashes(joined, lower), cuts)[: len(batch)] if batch else []
+
+
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """One hash for each run of ``size`` consecutive words, by start word.
 
