@@ -23,8 +23,10 @@ from candela.operators.metadata import industry_enrich, list_sectors, list_symbo
 from candela.operators.summary import average_return, return_labels, return_scale_bounds, scale_bound
 from candela.operators.treemap import industry_rollup, sector_average_returns, sector_treemap_nodes
 from candela.operators.watchlist import watchlist_resolve
-from candela.plans.equity import equity_bars_at
+from candela.plans.equity import equity_backfill_into, equity_bars_at
+from candela.schemas import EQUITY_BARS
 from candela.session import new_run_dir
+from candela.sources import bar_tables
 from candela.sources.records import read_json_records, write_json_records
 from candela.sources.tables import read_input
 
@@ -75,6 +77,21 @@ def bars_for(bars: DataFrame, symbols: DataFrame, start, end) -> DataFrame:
     )
 
 
+def stored_measures(spark: SparkSession, table: str, symbols: DataFrame, start, end) -> DataFrame:
+    """Daily return and volatility of ``symbols`` from a stored equity bars table."""
+    bars = bar_tables.read_latest(
+        spark, EQUITY_BARS, table, start, end, cluster_by=("symbol", "date"), keep_date=True, symbols=symbols
+    )
+    returns = daily_returns(bars, ordered=False)
+    return returns.join(daily_volatility(bars, ordered=False), ["symbol", "date"]).orderBy("symbol", "date")
+
+
+def stored_daily_measures_at(spark: SparkSession, root: str) -> DataFrame:
+    """Both daily measures of the default list, read from freshly stored bars."""
+    table = equity_backfill_into(spark, root, new_run_dir(spark, "stored-measures")).table
+    return stored_measures(spark, table, list_symbols(_lists(spark, root), DEFAULT_LIST), RANGE_START, RANGE_END)
+
+
 def daily_returns_range_at(spark: SparkSession, root: str) -> DataFrame:
     """Daily returns of the default list's tickers over the fixed range."""
     syms = list_symbols(_lists(spark, root), DEFAULT_LIST)

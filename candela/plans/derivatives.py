@@ -47,25 +47,26 @@ def run_bar_loads(
 ) -> LoadRun:
     """Append every pending load of ``bars`` to ``table``, oldest load first.
 
-    Loads already recorded in the table's load log are skipped, so a rerun
-    resumes at the first unfinished load.  ``loads_per_batch`` loads go into
+    Loads recorded in the table's load log with as many rows as are delivered
+    now are skipped, so a rerun resumes at the first unfinished load, and a
+    load that has grown since is written again.  ``loads_per_batch`` loads go into
     one write (``None``: all pending loads at once); after each write its
     loads are recorded with their row counts.  The pending load ids and
     their row counts are collected to plan the batches; that list has one
     entry per delivery, not per row.
     """
-    done = bar_tables.completed_loads(spark, table).select(F.col("unit").alias("load_id"))
-    pending = bars.join(done, "load_id", "left_anti")
-    counts = dict(pending.groupBy("load_id").count().collect())
+    done = bar_tables.completed_loads(spark, table).select(F.col("unit").alias("load_id"), F.col("rows").alias("count"))
+    pending = bars.groupBy("load_id").count().join(done, ["load_id", "count"], "left_anti")
+    counts = dict(pending.collect())
     ids = sorted(counts)
     size = loads_per_batch or max(len(ids), 1)
     groups = [ids[i : i + size] for i in range(0, len(ids), size)]
     stop = len(groups) if max_batches is None else min(max_batches, len(groups))
     written: list[list[int]] = []
     for group in groups[:stop]:
-        part = pending.where(F.col("load_id").isin(*group))
-        bar_tables.append_rows(with_month(part), spec, table)
         units = spark.createDataFrame([(i, counts[i]) for i in group], "unit bigint, rows bigint")
+        part = bars.join(units.select(F.col("unit").alias("load_id")), "load_id", "left_semi")
+        bar_tables.append_rows(with_month(part), spec, table)
         bar_tables.record_loads(units, f"{group[0]}-{group[-1]}", table)
         written.append(group)
     return LoadRun(table, written, stop == len(groups))

@@ -176,10 +176,11 @@ def run_equity_backfill(
     Requests are grouped into load batches by the day they were made
     (``batch_days`` days per batch; ``None`` loads all pending requests in
     one write).  Each batch appends its rows to ``out_dir/bars`` and is then
-    recorded as finished together with its request ids.  A rerun on the same
-    inputs skips recorded batches and resumes at the first unfinished one; a
-    batch that stopped half-way is simply written again, which no read can
-    tell apart from one clean write.  ``max_batches`` stops after that many
+    recorded as finished together with its request ids and the candles that
+    each covered.  A later run skips a request only while it covers as many
+    candles as recorded, so new dates, late candles and corrections are taken
+    up; a batch that stopped half-way is simply written again, which no read
+    can tell apart from one clean write.  ``max_batches`` stops after that many
     batches, leaving the rest for a later run.
 
     Writes ``bars`` (partitioned by ``yyyymm``), ``rejects`` and, once every
@@ -193,8 +194,10 @@ def run_equity_backfill(
 
     day = _load_day()
     loading = plan.loading.withColumn("load_day", day.cast("bigint"))
-    done = bar_tables.completed_loads(spark, table).select(F.col("unit").alias("request_id"))
-    pending = loading.join(done, "request_id", "left_anti")
+    done = bar_tables.completed_loads(spark, table).select(F.col("unit").alias("request_id"), "rows")
+    pending = loading.join(delivered_rows(plan, candles), "request_id").join(
+        done, ["request_id", "rows"], "left_anti"
+    )
     if batch_days is None:
         # one write for everything pending; no need to plan batches first
         groups = [[]]
@@ -220,9 +223,7 @@ def run_equity_backfill(
             continue
         batch_candles = candles.where(candle_day_range(*span))
         bar_tables.append_rows(part.candidate_rows(batch_candles), EQUITY_BARS, table)
-        units = part.loading.select(
-            F.col("request_id").alias("unit"), F.lit(None).cast("bigint").alias("rows")
-        )
+        units = part.loading.select(F.col("request_id").alias("unit"), "rows")
         bar_tables.record_loads(units, batch, table)
         written.append(batch)
     finished = handled == len(groups)
@@ -232,6 +233,18 @@ def run_equity_backfill(
     return BackfillRun(table, rejects_path, recon_path, written, finished)
 
 
+def delivered_rows(plan: EquityLoadPlan, candles: DataFrame) -> DataFrame:
+    """``request_id, rows``: landed candles on the days of each loading request.
+
+    Candles only ever arrive, so a request has something new exactly when its
+    count has grown.
+    """
+    per_day = with_wall_time(candles).groupBy("instrument_token", "day").agg(F.count(F.lit(1)).alias("n"))
+    days = plan.days.select("request_id", "instrument_token", "day").distinct()
+    rows = days.join(per_day, ["instrument_token", "day"], "left").groupBy("request_id")
+    return rows.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"))
+
+
 def _day_span(plan: EquityLoadPlan):
     """First and last day a batch covers, or None when it has no requests.
 
@@ -264,8 +277,8 @@ def reconcile_requests(
     """``request_id, symbol, batch_rows, stored_rows, matches`` per loading request.
 
     ``batch_rows`` counts the request's own fetch after repeats are dropped
-    (with ``own_fetch`` off: every candle of its token on its days, repeats
-    dropped); ``stored_rows`` counts the stored bars of its ticker on its
+    (with ``own_fetch`` off: the minutes that its token has candles for on its
+    days); ``stored_rows`` counts the stored bars of its ticker on its
     days.  Stored bars are first counted per ``(symbol, date)``, so the
     per-request sum is an equi-join on days rather than a range join.
     """
@@ -275,7 +288,7 @@ def reconcile_requests(
         fetched = (
             plan.days.select("request_id", "instrument_token", "day")
             .join(with_wall_time(candles), ["instrument_token", "day"])
-            .select("request_id", "date", "open", "high", "low", "close", "volume")
+            .select("request_id", "date")
             .distinct()
         )
     batch = fetched.groupBy("request_id").agg(F.count(F.lit(1)).alias("batch_rows"))
@@ -329,6 +342,43 @@ def equity_backfill_restart_at(spark: SparkSession, root: str, stop_after: int =
     return bar_tables.read_latest(spark, EQUITY_BARS, f"{out}/bars")
 
 
+# Times at which the three incremental runs look at the landed tables; the last sees all.
+INCREMENTAL_CUTS = ("2024-01-06 12:00:00", "2024-01-13 12:00:00", None)
+
+
+def equity_incremental_load_at(spark: SparkSession, root: str) -> DataFrame:
+    """Three runs into one table, and the runs that stored and last changed each bar."""
+    requests, dump, candles = read_equity_inputs(spark, root)
+    out = new_run_dir(spark, "equity-incremental")
+    history = None
+    values = [c for c in EQUITY_BARS.columns if c not in ("symbol", "timestamp")]
+    for run, cut in enumerate(INCREMENTAL_CUTS, 1):
+        before = F.lit(cut).cast("timestamp_ntz")
+        seen = (requests, candles) if cut is None else (
+            requests.where(F.col("requested_at") < before),
+            candles.where(F.col("fetched_at") < before),
+        )
+        table = run_equity_backfill(spark, seen[0], dump, seen[1], out).table
+        now = bar_tables.read_latest(spark, EQUITY_BARS, table).select(*EQUITY_BARS.columns)
+        this = F.lit(run)
+        if history is None:
+            now = now.withColumns({"first_run": this, "changed_run": this})
+        else:
+            old = history.select(
+                "symbol", "timestamp", F.struct(*values).alias("old"), "first_run", "changed_run"
+            )
+            same = F.struct(*values).eqNullSafe(F.col("old"))
+            now = now.join(old, ["symbol", "timestamp"], "left").select(
+                *EQUITY_BARS.columns,
+                F.coalesce("first_run", this).alias("first_run"),
+                F.when(same, F.col("changed_run")).otherwise(this).alias("changed_run"),
+            )
+        # The next run changes the table, so what it reads like now is kept.
+        now.write.parquet(f"{out}/state-{run}")
+        history = spark.read.parquet(f"{out}/state-{run}")
+    return history
+
+
 def equity_load_rejects_at(spark: SparkSession, root: str) -> DataFrame:
     requests, dump, _ = read_equity_inputs(spark, root)
     return plan_equity_load(requests, dump).rejects
@@ -368,15 +418,15 @@ UNIVERSE_EXCHANGE = "NSE"
 def universe_requests(lists: DataFrame, start, end, list_name: str = UNIVERSE_LIST) -> DataFrame:
     """One minute-interval request per distinct list ticker, as stored.
 
-    Each ticker keeps its first list position as its request id.
+    The request id stands for the ticker, the exchange and the date range.
     """
     made = F.lit(dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     return (
         lists.where(F.col("list_name") == F.lit(list_name))
-        .groupBy("symbol")
-        .agg(F.min("row_pos").alias("request_id"))
+        .select("symbol")
+        .distinct()
         .select(
-            "request_id",
+            F.xxhash64("symbol", F.lit(UNIVERSE_EXCHANGE), F.lit(str(start)), F.lit(str(end))).alias("request_id"),
             "symbol",
             F.lit(UNIVERSE_EXCHANGE).alias("exchange"),
             F.lit("minute").alias("interval"),

@@ -73,9 +73,13 @@ def read_latest(
     end=None,
     cluster_by: Sequence[str] = (),
     keep_date: bool = False,
+    symbols: DataFrame | None = None,
 ) -> DataFrame:
     """The latest version of every bar, optionally for days ``start..end``.
 
+    ``symbols(symbol)`` limits the read to its symbols, repeats and unknown
+    ones allowed; they too are dropped before the ranking.
+
     The day range becomes a ``yyyymm`` partition filter plus a timestamp range
     on the key, so only the overlapping months are listed and the rest of the
     filter reaches the Parquet row groups.  Both filters are on key columns,
@@ -90,6 +94,8 @@ def read_latest(
             (F.col("timestamp") >= s.cast("timestamp_ntz"))
             & (F.col("timestamp") < F.date_add(e, 1).cast("timestamp_ntz"))
         )
+    if symbols is not None:
+        df = df.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
     if "date" in cluster_by:
         df = df.withColumn("date", F.to_date("timestamp"))
     latest = latest_version(df, spec.key, spec.version, cluster_by=cluster_by)

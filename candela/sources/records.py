@@ -31,6 +31,8 @@ def write_csv_snapshot(df: DataFrame, path: str) -> None:
         df.write.mode("overwrite")
         .option("header", "true")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )
