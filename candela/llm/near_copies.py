@@ -95,13 +95,14 @@ def _signed(size: int, percent: int):
 
 
 class _Tree:
-    """Signature tree over sets ordered by their smallest shingle."""
+    """Signature tree over sets ordered by size and then by smallest shingle."""
 
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.sets, self.percent = sets, percent
         self.root = np.arange(len(sets))
         sizes = np.array([len(x) for x in sets])
-        width = 64 * (1 << max(0, int(np.ceil(np.log2(max(sizes.max(), 1) / 16)))))
+        # Wide bitmaps stay sparse when combined; by the mean, one long set widens none.
+        width = 1 << max(6, ceil(np.log2(64 * max(sizes.mean(), 1))))
         bits = np.zeros((len(sets), width // 8), np.uint8)
         for i, x in enumerate(sets):
             row = np.zeros(width, bool)
@@ -164,8 +165,11 @@ class _Tree:
 
 def _joined(size: int, percent: int):
     def join(group: pd.DataFrame) -> pd.DataFrame:
+        if len(group) < 2:
+            return pd.DataFrame({"a": group["doc_id"], "b": group["doc_id"]})
         sets = shingle_sets([x.encode() if x else None for x in group["text"]], size)
-        order = sorted((i for i, x in enumerate(sets) if len(x)), key=lambda i: int(sets[i][0]))
+        full = (i for i, x in enumerate(sets) if len(x))
+        order = sorted(full, key=lambda i: (int(5 * np.log(len(sets[i]))), int(sets[i][0])))
         root = _Tree([sets[i] for i in order], percent).join()
         ids = group["doc_id"].to_numpy()[order]
         return pd.DataFrame({"a": ids, "b": ids[root]})
