@@ -38,9 +38,20 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 MARKS = "\"'`,;:.()[]{}<>#*$%&|!="
 PERSONAL = re.compile(r"[+(]?[\d() -]+|[^@]+@[^@]+|[\d.]+|https?:.*|\d{1,4}([/.:-]\d{1,4})+")
 FEATURES = (
-    "any", "long", "longer", "mixed", "cases", "varied", "personal", "after_name", "near_name", "before_digits",
-    "after_digits", "named_file",
-)
+    "any",
+    "short",
+    "long",
+    "longer",
+    "mixed",
+    "cases",
+    "varied",
+    "personal",
+    "after_name",
+    "near_name",
+    "before_digits",
+    "after_digits",
+    "named_file",
+)
 
 
 def base_spans(text: str) -> list[Span]:
@@ -66,6 +77,7 @@ def features(words: list[str], named_file: bool) -> np.ndarray:
         rows.append(
             (
                 True,
+                len(w) < 8,
                 len(w) >= 12,
                 len(w) >= 20,
                 digits[i] and letters,
@@ -163,7 +175,8 @@ def generated_lines(n: int, seed: int) -> list[tuple[list[str], list[int], bool]
         lambda: ".".join(pick(num, 1, 3) for _ in range(4)),
         lambda: f"20{pick(num, 2, 2)}-{pick(num, 2, 2)}-{pick(num, 2, 2)}",
         lambda: f"https://{pick(low, 4, 9)}.example.com/{pick(low + num, 3, 20)}",
-        lambda: f"{pick(low, 2, 7)}{pick(num, 1, 3)}",
+        lambda: f"{pick(low, 1, 7)}{pick(num, 1, 3)}",
+        lambda: f"{pick(low, 1, 2)}{pick(num, 1, 1)}",
     )
     names = ("password", "secret", "token", "api_key", "Authorization: Bearer", "auth", "credential", "pwd", "access_key")
     lines = []
