@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -81,11 +82,17 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, (text or b"").split()))
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_file: str) -> WordIds:
+    """The ids of words, kept from task to task of one worker."""
+    return WordIds(tokenizer_file)
+
+
 def _id_bytes(tokenizer_file: str, end_id: int) -> Callable[[], Callable]:
     """A factory of functions from text to ids, the end id included."""
 
     def build() -> Callable[[bytes | None], bytes]:
-        words, end = WordIds(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        words, end = word_ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
         return lambda text: words.text_ids(text) + end
 
     return build
