@@ -6,6 +6,9 @@ from sentences that use the same words otherwise.  Paragraphs whose best chance
 stays under a limit set on held-out lines are ``unknown``, and so are those that
 share too few words with every notice of the predicted family.
 
+Lines that were broken to fit a width are joined first, without the marks of
+source comments, so a notice in a file header reads like one on a single line.
+
 Training and scoring run in Spark ML and DataFrame functions on the JVM.
 """
 
@@ -82,6 +85,17 @@ MENTIONS = r"(?i)licen[sc]e|copyright|all rights reserved|redistribution|permiss
 SPLIT = r"[^\p{L}\p{N}-]+"
 LINES_PER_NOTICE = 24
 MIN_SHARE = 0.6
+# What stands around the text of a line in a source comment.
+COMMENT_MARKS = r"(?m)^[ \t]*(?://+!?|/\*+!?|\*+/?|#+|;+|--+|%+|<!--+|>+)?[ \t]*|[ \t\r]*(?:\*+/|--+>)?[ \t\r]*$"
+# A line that goes on in the next: as long as broken lines are, without the end
+# of a sentence or signs of code.  Neighbours that each name a licence, and lines
+# that open a notice, stay apart.
+WRAPPED = (
+    r"(?m)^(?:(?!.*[Ll]icen[sc]e\b)|(?=.*\n(?:\p{Ll}|(?!.*[Ll]icen[sc]e\b))))"
+    r"([^\n={}<>\[\]_|]{30,119}[^\n={}<>\[\]_|.!?])\n"
+    r"(?=[^\n={}<>\[\]_|]+$)(?!Licensed|Released|Distributed|Copyright|All rights|Permission is|Redistribution|This )"
+)
+JOINT = "\v"
 
 
 def training_lines(seed: int = 5) -> list[tuple[str, str]]:
@@ -150,19 +164,31 @@ def _notice_share() -> Column:
     return share
 
 
+def mentions(docs: DataFrame) -> DataFrame:
+    """``(doc_id, paragraph_no, paragraph)`` of paragraphs that speak of a licence.
+
+    Paragraphs are lines, wrapped ones joined.  ``paragraph_no`` is the number
+    of the first line, counted from 0.
+    """
+    plain = F.regexp_replace(F.translate("text", JOINT, " "), COMMENT_MARKS, "")
+    joined = F.split(F.regexp_replace(plain, WRAPPED, f"$1{JOINT}"), "\n")
+    found = docs.where(F.col("text").rlike(MENTIONS)).select("doc_id", joined.alias("parts"))
+    found = found.select("doc_id", "parts", F.posexplode("parts").alias("pos", "part"))
+    found = found.withColumn("paragraph", F.translate("part", JOINT, " ")).where(F.col("paragraph").rlike(MENTIONS))
+    before = F.array_join(F.slice("parts", F.lit(1), F.col("pos")), "")
+    joints = F.length(before) - F.length(F.translate(before, JOINT, ""))
+    return found.select("doc_id", (F.col("pos") + joints).cast("long").alias("paragraph_no"), "paragraph")
+
+
 def licence_paragraphs(docs: DataFrame) -> DataFrame:
     """``(doc_id, paragraph_no, family, chance, notice_share)`` of licence mentions.
 
-    Paragraphs are lines, counted from 0.  Null and empty texts have none;
+    Paragraphs are numbered as in :func:`mentions`.  Null and empty texts have none;
     repeated rows give repeated results; columns other than ``doc_id`` and
     ``text`` are left out.
     """
     model, limit = trained_classifier(docs.sparkSession)
-    lines = docs.where(F.col("text").rlike(MENTIONS)).select("doc_id", F.posexplode(F.split("text", "\n")))
-    mentions = lines.where(F.col("col").rlike(MENTIONS)).select(
-        "doc_id", F.col("pos").cast("long").alias("paragraph_no"), F.col("col").alias("paragraph"), F.lit("").alias("family")
-    )
-    found = predicted(model, mentions).withColumn("notice_share", _notice_share())
+    found = predicted(model, mentions(docs).withColumn("family", F.lit(""))).withColumn("notice_share", _notice_share())
     known = (F.col("chance") >= limit) & (F.col("notice_share") >= MIN_SHARE)
     return found.select(
         "doc_id",
