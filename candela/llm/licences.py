@@ -4,7 +4,8 @@ A logistic regression over hashed word 1- to 3-grams names the family of each
 paragraph that speaks of a licence.  It learns from notices of each family and
 from sentences that use the same words otherwise.  Paragraphs whose best chance
 stays under a limit set on held-out lines are ``unknown``, and so are those that
-share too few words with every notice of the predicted family.
+share too few words with every notice of the predicted family.  A licence's own
+name or identifier, such as GPLv3, settles the family without the model.
 
 Lines that were broken to fit a width are joined first, without the marks of
 source comments, so a notice in a file header reads like one on a single line.
@@ -80,8 +81,23 @@ NOTICES = {
         "The source of the river and all rights to its water are under dispute.",
     ],
 }
-# Each notice has one of these; other paragraphs state no licence.
-MENTIONS = r"(?i)licen[sc]e|copyright|all rights reserved|redistribution|permission is hereby|\bGPL\b|\bCC BY\b"
+# Names and identifiers that settle the family by themselves, the narrower first.
+NAMES = {
+    "cc-by-nc": r"\bCC[- ]BY[- ]NC|Creative Commons Attribution[- ]Non-?Commercial",
+    "cc-by-sa": r"\bCC[- ]BY[- ]SA|Creative Commons Attribution[- ]Share-?Alike",
+    "cc-by": r"\bCC[- ]BY\b(?![- ]ND)|Creative Commons Attribution\b(?![- ]No-?Deriv)",
+    "apache": r"\bApache[- ](?:Software )?(?:Licen[sc]e|v?2\b)",
+    "mpl": r"\bMPL[- ]?v?\d|Mozilla Public Licen[sc]e",
+    "gpl": r"\b[AL]?GPL(?:\b|v?\d)|GNU (?:\w+ )?General Public Licen[sc]e",
+    "bsd": r"\bBSD[- ](?:style|\d|Licen[sc]e)|\d[- ]clause BSD",
+    "mit": r"\bMIT[- ]Licen[sc]e|\b(?:under|licen[sc]e:?) (?:the )?MIT\b",
+}
+# Paragraphs with one of these speak of a licence, be it an unknown one.
+MENTIONS = (
+    r"(?i)licen[sc]|copyright|rights reserved|redistribut|hereby granted|creative commons|\bCC[- ]BY\b"
+    r"|free of charge, to any person|source and binary forms|written permission of the publisher|"
+    + "|".join(NAMES.values())
+)
 SPLIT = r"[^\p{L}\p{N}-]+"
 LINES_PER_NOTICE = 24
 MIN_SHARE = 0.6
@@ -184,16 +200,18 @@ def licence_paragraphs(docs: DataFrame) -> DataFrame:
     """``(doc_id, paragraph_no, family, chance, notice_share)`` of licence mentions.
 
     Paragraphs are numbered as in :func:`mentions`.  Null and empty texts have none;
-    repeated rows give repeated results; columns other than ``doc_id`` and
+    repeated rows give repeated results; ``chance`` and ``notice_share`` are those
+    of the model's likeliest family, also where a name decides; columns other than ``doc_id`` and
     ``text`` are left out.
     """
     model, limit = trained_classifier(docs.sparkSession)
     found = predicted(model, mentions(docs).withColumn("family", F.lit(""))).withColumn("notice_share", _notice_share())
     known = (F.col("chance") >= limit) & (F.col("notice_share") >= MIN_SHARE)
+    named = F.coalesce(*[F.when(F.col("paragraph").rlike(f"(?i){x}"), F.lit(family)) for family, x in NAMES.items()])
     return found.select(
         "doc_id",
         "paragraph_no",
-        F.when(known, F.col("predicted")).otherwise(UNKNOWN).alias("family"),
+        F.coalesce(named, F.when(known, F.col("predicted")), F.lit(UNKNOWN)).alias("family"),
         "chance",
         "notice_share",
     )
