@@ -7,33 +7,50 @@ folder, so a stage never recomputes the ones before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm import byte_bpe, decontaminate, near_copies, quality, secrets
 from candela.llm.corpus import read_table, tokenizer_path, written
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """A 64-bit key of a row's contents; ids may be null or repeated."""
+    columns = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in ("doc_id", "lang", "text") if c in docs.columns]
+    return F.xxhash64(*columns)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row's key in place of ``doc_id``."""
+    return docs.withColumn("doc_id", _row_key(docs))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` whose ``doc_id``, null included, is not in ``rejected(doc_id)``."""
-    gone = rejected.select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["rejected_id"]), "left_anti")
+    """``docs`` whose row key is not in ``rejected(doc_id)``."""
+    gone = rejected.select(F.col("doc_id").alias("row_key")).distinct()
+    return docs.withColumn("row_key", _row_key(docs)).join(gone, "row_key", "left_anti").drop("row_key")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return _without(docs, quality.quality_verdicts(docs).where("not kept"))
+    return _without(docs, quality.quality_verdicts(_keyed(docs)).where("not kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies, and it once."""
-    groups = near_copies.near_copy_groups(docs, size=5, percent=80)
-    return _without(docs, groups.where("doc_id <> component_id")).dropDuplicates(["doc_id", "text"])
+    """Keep the document with the smallest id of each group of near copies, and it once."""
+    groups = near_copies.near_copy_groups(_keyed(docs), size=5, percent=80)
+    others = groups.where("doc_id <> component_id").select("doc_id", "component_id")
+    members = written(others.union(others.select("component_id", "component_id")).distinct(), "copies")
+    ids = docs.select(_row_key(docs).alias("row_key"), F.col("doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull(), "id", "row_key")
+    first = members.join(ids, members["doc_id"] == ids["row_key"]).groupBy("component_id").agg(F.min(order)["row_key"].alias("kept"))
+    rejected = members.join(first, members["doc_id"] == first["kept"], "left_anti")
+    return _without(docs, rejected).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, decontaminate.benchmark_hits(docs, read_table(spark, folder, "benchmark")))
+    return _without(docs, decontaminate.benchmark_hits(_keyed(docs), read_table(spark, folder, "benchmark")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
