@@ -4,7 +4,8 @@ Two histograms describe a document: the share of each character class, and the
 share of each common word among its words.  A language reference holds the same
 two histograms summed over a language's documents.  A document is kept when the
 Jensen-Shannon distance to the nearest reference stays under a limit for both
-histograms.  Short documents have histograms too coarse to judge, so each test
+histograms.  Languages without listed common words get theirs from the documents,
+and are compared with their own reference only.  Short documents have histograms too coarse to judge, so each test
 has a minimum length and passes below it.
 
 Everything runs as DataFrame expressions on the JVM.
@@ -12,7 +13,7 @@ Everything runs as DataFrame expressions on the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.llm.corpus import read_table, written
@@ -21,7 +22,7 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 CHAR_CLASSES = ("lower", "upper", "digit", "space", "symbol", "other")
-# The most common function words of the supported languages.
+# The most common function words of some languages; others are learned.
 COMMON_WORDS = {
     "en": "the of and to a in is it that was for on".split(),
     "de": "der die und in den von zu das mit sich des auf".split(),
@@ -29,6 +30,7 @@ COMMON_WORDS = {
     "es": "de la que el en y a los del se las por".split(),
 }
 ALL_WORDS = sorted({w for words in COMMON_WORDS.values() for w in words})
+LEARNED_WORDS = 12
 
 # Distances lie between 0 (equal histograms) and 1 (nothing in common).
 MAX_CHAR_DISTANCE = 0.23
@@ -50,11 +52,36 @@ def _repeats(hashes: Column, width: int) -> Column:
     return F.size(F.array_distinct(full)) < F.size(full)
 
 
-def measured(docs: DataFrame) -> DataFrame:
+def learned_words(docs: DataFrame) -> dict[str, list[str]]:
+    """For each language not in :data:`COMMON_WORDS`, the words with the largest mean share.
+
+    Every document counts the same, however long.
+    """
+    others = docs.where(F.col("lang").isNotNull() & ~F.col("lang").isin(list(COMMON_WORDS)))
+    if others.select("lang").isEmpty():
+        return {}
+    words = others.select("lang", F.split(F.btrim("text", F.lit(SPACES)), r"[\x20\x09-\x0D]+").alias("words"))
+    words = words.select("lang", F.floor(1e9 / F.size("words")).alias("share"), F.explode("words").alias("word"))
+    shares = words.where("word <> ''").groupBy("lang", "word").agg(F.sum("share").alias("share"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "word"))
+    found: dict[str, list[str]] = {}
+    for row in shares.withColumn("rank", rank).where(F.col("rank") <= LEARNED_WORDS).collect():
+        found.setdefault(row["lang"], []).append(row["word"])
+    return found
+
+
+def _by_language(values: dict[str, list]) -> Column:
+    """The entry of ``values`` for the row's language, or null."""
+    pairs = [x for lang, v in values.items() for x in (F.lit(lang), F.array(*map(F.lit, v)))]
+    return F.try_element_at(F.create_map(*pairs), F.col("lang"))
+
+
+def measured(docs: DataFrame, learned: dict[str, list[str]] | None = None) -> DataFrame:
     """One row of counts per document; a null text counts as empty.
 
     ``chars`` holds the characters of each of :data:`CHAR_CLASSES`, ``common``
-    the occurrences of each of :data:`ALL_WORDS`.
+    the occurrences of each of :data:`ALL_WORDS`, or of the language's
+    ``learned`` words.
     """
     size = lambda c: F.length(c).cast("long")
     d = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
@@ -92,6 +119,12 @@ def measured(docs: DataFrame) -> DataFrame:
         ((F.length("common") - F.length(F.replace("common", F.lit(f" {w} "), F.lit("")))) / (len(w) + 2)).cast("double")
         for w in ALL_WORDS
     ]
+    counted = F.array(*counts)
+    if learned:
+        own = F.transform(
+            _by_language(learned), lambda w: F.size(F.filter("words", lambda x: x == w)).cast("double")
+        )
+        counted = F.when(F.col("lang").isin(list(learned)), own).otherwise(counted)
     chars = {
         "lower": size("text") - size("rest"),
         "upper": size("rest") - size("marks") - F.col("n_spaces"),
@@ -109,7 +142,7 @@ def measured(docs: DataFrame) -> DataFrame:
         "n_dup_lines",
         "n_repeat_words",
         F.array(*[chars[c].cast("double") for c in CHAR_CLASSES]).alias("chars"),
-        F.array(*counts).alias("common"),
+        counted.alias("common"),
     )
 
 
@@ -155,44 +188,59 @@ def _char_shares(chars: Column) -> Column:
     return F.transform(chars, lambda x: x / total)
 
 
-def language_references(measures: DataFrame) -> list[tuple[list[float], list[float]]]:
-    """Median character and word shares of each supported language's documents.
+def language_references(measures: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
+    """Median character and word shares of each language's documents.
 
-    At most one row per language of :data:`COMMON_WORDS`, from all documents
-    that pass the base rules and are long enough to judge.
+    From all documents that pass the base rules and are long enough to judge;
+    a language without any has no reference.
     """
-    usable = measures.where(
-        F.col("lang").isin(list(COMMON_WORDS)) & ~base_failed() & (F.col("n_words") >= MIN_WORDS)
-    ).select(
+    usable = measures.where(F.col("lang").isNotNull() & ~base_failed() & (F.col("n_words") >= MIN_WORDS)).select(
         "lang",
         _char_shares(F.col("chars")).alias("c"),
         _word_shares(F.col("common"), F.col("n_words")).alias("w"),
     )
+    n_shares = max(len(ALL_WORDS), LEARNED_WORDS) + 1
     medians = usable.groupBy("lang").agg(
         F.array(*[F.percentile_approx(F.col("c")[i], 0.5) for i in range(len(CHAR_CLASSES))]).alias("c"),
-        F.array(*[F.percentile_approx(F.col("w")[i], 0.5) for i in range(len(ALL_WORDS) + 1)]).alias("w"),
+        F.array(*[F.percentile_approx(F.get("w", F.lit(i)), 0.5) for i in range(n_shares)]).alias("w"),
     )
-    return [(_scaled(r["c"]), _scaled(r["w"])) for r in medians.orderBy("lang").collect()]
+    return {
+        r["lang"]: (_scaled(r["c"]), _scaled([x for x in r["w"] if x is not None]))
+        for r in medians.orderBy("lang").collect()
+    }
 
 
 def _scaled(shares: list[float]) -> list[float]:
     return [x / sum(shares) for x in shares]
 
 
-def jensen_shannon(shares: Column, reference: list[float]) -> Column:
+def jensen_shannon(shares: Column, reference: Column) -> Column:
     """Jensen-Shannon distance (base 2) of two histograms of the same bins."""
     part = lambda a, m: F.when(a > 0, a * F.log2(a / m)).otherwise(0.0)
     terms = F.zip_with(
         shares,
-        F.array(*[F.lit(float(q)) for q in reference]),
+        reference,
         lambda p, q: part(p, (p + q) / 2) + part(q, (p + q) / 2),
     )
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2))
 
 
-def _nearest(shares: Column, references: list[list[float]]) -> Column:
-    distances = [jensen_shannon(shares, r) for r in references]
-    return F.least(*distances) if len(distances) > 1 else (distances or [F.lit(0.0)])[0]
+def _distance(shares: Column, references: dict[str, list[float]]) -> Column:
+    """Distance to the nearest listed language, or to a learned one's own reference.
+
+    Null for documents whose language has no reference.
+    """
+    listed = {lang: r for lang, r in references.items() if lang in COMMON_WORDS}
+    learned = {lang: r for lang, r in references.items() if lang not in COMMON_WORDS}
+    distance = F.lit(None).cast("double")
+    if learned:
+        own = jensen_shannon(shares, _by_language(learned))
+        distance = F.when(F.col("lang").isin(list(learned)), own)
+    if listed:
+        each = [jensen_shannon(shares, F.array(*map(F.lit, r))) for r in listed.values()]
+        nearest = F.least(*each) if len(each) > 1 else each[0]
+        distance = F.when(F.col("lang").isin(list(listed)), nearest).otherwise(distance)
+    return distance
 
 
 def quality_verdicts(
@@ -204,20 +252,20 @@ def quality_verdicts(
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``; other columns are left
     out.  A null or empty text has no words and fails the base rules.  Repeated
-    rows each get a row.  Without any usable reference only the base rules
-    decide.
+    rows each get a row.  Where the language is null or has no reference, only the
+    base rules decide.
     """
-    measures = written(measured(docs), "quality-measures")
+    measures = written(measured(docs, learned_words(docs)), "quality-measures")
     references = language_references(measures)
     long_chars = F.aggregate("chars", F.lit(0.0), lambda a, x: a + x) >= MIN_CHARS
     far = measures.withColumn(
         "char_distance",
-        F.when(long_chars, _nearest(_char_shares(F.col("chars")), [c for c, _ in references])),
+        F.when(long_chars, _distance(_char_shares(F.col("chars")), {x: c for x, (c, _) in references.items()})),
     ).withColumn(
         "word_distance",
         F.when(
             F.col("n_words") >= MIN_WORDS,
-            _nearest(_word_shares(F.col("common"), F.col("n_words")), [w for _, w in references]),
+            _distance(_word_shares(F.col("common"), F.col("n_words")), {x: w for x, (_, w) in references.items()}),
         ),
     )
     usual = (F.coalesce("char_distance", F.lit(0.0)) <= max_char_distance) & (
