@@ -13,10 +13,16 @@ its words.
    on all places of one sample is a candidate.  ``REPEATS`` samples find nine of
    ten passages at the limit, and every unchanged copy.
 4. The edit distance of each candidate decides.
+
+In scripts without spaces, such as Chinese and Thai, every character is a word.
+Items with fewer than ``MIN_WORDS`` words count when they occur unchanged, apart
+from punctuation.  Those under ``MIN_LETTERS`` too are no evidence.
 """
 
 from __future__ import annotations
 
+import re
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,17 +31,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm.corpus import read_table
-from candela.llm.words import each_words, mixed, window_hashes
+from candela.llm.words import each_words, mixed, window_hashes, word_bounds, word_hashes
 
 EDITS = 20  # percent of an item's words
 RUN = 3
 MIN_WORDS = 2 * RUN  # the least that has k + 1 runs
+MIN_LETTERS = 12
 REPEATS = 16
 SAMPLED = 2
 STRETCH = 3  # steps of the walk for each word
 BLOCK_ITEMS = 20_000  # items that one pass over the documents looks for
 HITS = "doc_id long, item_id string, first_word long, edits long"
 
+# UTF-8 of Thai, Lao, Burmese, Khmer, kana, Han and their punctuation.
+UNSPACED = re.compile(
+    rb"\xe0[\xb8-\xbb][\x80-\xbf]|\xe1[\x80-\x82\x9e\x9f][\x80-\xbf]|\xe3[\x80-\x83\x90-\xbf][\x80-\xbf]"
+    rb"|[\xe4-\xe9][\x80-\xbf]{2}|\xef[\xa4-\xab\xbc-\xbf][\x80-\xbf]|\xf0[\xa0-\xb3][\x80-\xbf]{2}"
+)
+WIDE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+PUNCTUATION = bytes.maketrans(b"\"'`.,;:!?()[]{}<>*_", b" " * 19)
+
+
+def spaced(text: bytes | None) -> bytes:
+    """The text with spaces around each character of a script without them."""
+    text = text or b""
+    return text if text.isascii() else UNSPACED.sub(rb" \g<0> ", text)
+
+
+def too_short(text: str) -> bool:
+    """Whether an item is no evidence; a Han character or kana counts as two letters."""
+    letters = sum(c.isalnum() for c in text) + len(WIDE.findall(text))
+    return letters < MIN_LETTERS and len(word_bounds(text.encode())[0]) < MIN_WORDS
+
 
 def edit_distance(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """Least edits from ``item`` to any part of ``passage``, and that part's end."""
@@ -51,7 +78,14 @@ class ItemFinder:
     """Finds the items of one block in documents."""
 
     def __init__(self, items: list[tuple[str, str]], edits: int = EDITS, seed: int = 1):
-        words = list(each_words((text.encode() for _, text in items), lower=True))
+        items = [x for x in items if not too_short(x[1])]
+        words = list(each_words((spaced(text.encode()) for _, text in items), lower=True))
+        self.short: dict[int, dict[int, list[str]]] = {}  # ids by number of words and hash
+        for (item, text), w in zip(items, words):
+            if len(w) < MIN_WORDS:
+                plain = word_hashes(spaced(text.encode()).translate(PUNCTUATION), lower=True)
+                key = int(window_hashes(plain, len(plain))[0])
+                self.short.setdefault(len(plain), {}).setdefault(key, []).append(item)
         known = [i for i, w in enumerate(words) if len(w) >= MIN_WORDS]
         self.ids = [items[i][0] for i in known]
         self.words = [words[i] for i in known]
@@ -101,8 +135,23 @@ class ItemFinder:
             b += (mixed(y ^ salt) & np.uint64(1)).astype(np.int64)
         return same.any(0)
 
+    def _short_items(self, texts: list[bytes]) -> Iterator[tuple[int, str, int, int]]:
+        """Unchanged copies of the items with few words."""
+        for number, text in enumerate(texts if self.short else []):
+            plain = text.translate(PUNCTUATION)
+            words = word_hashes(plain, lower=True)
+            for size, items in self.short.items():
+                runs = window_hashes(words, size)
+                there = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+                for key, at in zip(*np.unique(runs[there], return_index=True)):
+                    begin = word_bounds(plain)[0][there[at]]
+                    first = int(np.searchsorted(word_bounds(text)[0], begin, "right")) - 1
+                    yield from ((number, item, first, 0) for item in items[int(key)])
+
     def find(self, texts: list[bytes | None]) -> Iterator[tuple[int, str, int, int]]:
         """``(text number, item id, first word, edits)``, once per text and item."""
+        texts = [spaced(x) for x in texts]
+        yield from self._short_items(texts)
         if not self.ids:
             return
         each = list(each_words(texts, lower=True))
@@ -130,8 +179,8 @@ class ItemFinder:
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, edits: int = EDITS) -> DataFrame:
     """``(doc_id, item_id, first_word, edits)`` for each item that a document holds.
 
-    Items with fewer than ``MIN_WORDS`` words, null ones included, are no
-    evidence and are left out; null texts hold nothing.  The items are the
+    Null items and those :func:`too_short` to be evidence are left out, the
+    latter with a warning that names them; null texts hold nothing.  The items are the
     query set: they go to the documents in blocks of about ``BLOCK_ITEMS``.
     """
     docs = docs.select("doc_id", "text")
@@ -140,7 +189,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, edits: int = EDITS) ->
     found = None
     for block in range(n_blocks):
         mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        hits = docs.mapInArrow(_search([tuple(r) for r in mine.collect()], edits), HITS)
+        block_items = [tuple(r) for r in mine.collect()]
+        if short := [str(item) for item, text in block_items if too_short(text)]:
+            warnings.warn(f"benchmark items too short to be evidence: {', '.join(short)}", stacklevel=2)
+        hits = docs.mapInArrow(_search(block_items, edits), HITS)
         found = hits if found is None else found.union(hits)
     return found
 
