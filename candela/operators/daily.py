@@ -66,6 +66,29 @@ def daily_volatility(bars: DataFrame, ordered: bool = True) -> DataFrame:
     return out.orderBy("symbol", "date") if ordered else out
 
 
+def daily_measures(bars: DataFrame) -> DataFrame:
+    """``symbol, date, open_price, close_price, daily_return, volatility`` in one pass.
+
+    The columns of :func:`daily_returns` and :func:`daily_volatility`, unordered.
+    """
+    day = with_date(bars).groupBy("symbol", "date")
+    found = day.agg(
+        F.min_by("close", "timestamp").alias("open_price"),
+        F.max_by("close", "timestamp").alias("close_price"),
+        F.stddev_pop("close").alias("sd"),
+        F.avg("close").alias("mean"),
+    )
+    change = F.col("close_price") - F.col("open_price")
+    return found.select(
+        "symbol",
+        "date",
+        "open_price",
+        "close_price",
+        ratio_percent(change, F.col("open_price")).alias("daily_return"),
+        ratio_percent(F.col("sd"), F.col("mean")).alias("volatility"),
+    )
+
+
 def in_date_range(df: DataFrame, start, end, column: str = "date") -> DataFrame:
     """Rows whose ``column`` lies from ``start`` to ``end`` inclusive."""
     return df.where(F.col(column).between(F.lit(start).cast("date"), F.lit(end).cast("date")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candela.operators.daily import (
+    daily_measures,
     daily_open_close,
     daily_returns,
     daily_volatility,
@@ -82,8 +83,7 @@ def stored_measures(spark: SparkSession, table: str, symbols: DataFrame, start,
     bars = bar_tables.read_latest(
         spark, EQUITY_BARS, table, start, end, cluster_by=("symbol", "date"), keep_date=True, symbols=symbols
     )
-    returns = daily_returns(bars, ordered=False)
-    return returns.join(daily_volatility(bars, ordered=False), ["symbol", "date"]).orderBy("symbol", "date")
+    return daily_measures(bars).orderBy("symbol", "date")
 
 
 def stored_daily_measures_at(spark: SparkSession, root: str) -> DataFrame:

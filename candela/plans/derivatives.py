@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.functions.calendar import yyyymm
 from candela.operators.latest import latest_version
 from candela.schemas import FUTURES_BARS, OPTIONS_BARS, BarTable
-from candela.session import new_run_dir
+from candela.session import new_run_dir, work_root
 from candela.sources import bar_tables
 from candela.sources.tables import read_input
 
@@ -28,7 +28,7 @@ SOURCES = {"future_bars": FUTURES_BARS, "option_bars": OPTIONS_BARS}
 @dataclass
 class LoadRun:
     table: str
-    loads_written: list[list[int]]
+    batches_written: int
     finished: bool
 
 
@@ -45,31 +45,34 @@ def run_bar_loads(
     loads_per_batch: int | None = None,
     max_batches: int | None = None,
 ) -> LoadRun:
-    """Append every pending load of ``bars`` to ``table``, oldest load first.
-
-    Loads recorded in the table's load log with as many rows as are delivered
-    now are skipped, so a rerun resumes at the first unfinished load, and a
-    load that has grown since is written again.  ``loads_per_batch`` loads go into
-    one write (``None``: all pending loads at once); after each write its
-    loads are recorded with their row counts.  The pending load ids and
-    their row counts are collected to plan the batches; that list has one
-    entry per delivery, not per row.
+    """Append everything in ``bars`` that ``table`` has not stored yet, oldest load first.
+
+    The table's load log holds a digest of each load's bars of each day.  Days
+    with other contents are appended, whatever was delivered under their load
+    before, and equal ones are skipped.  So a rerun resumes at the first unfinished
+    load, and a load may arrive in parts, at different times, in any order.
+
+    ``loads_per_batch`` loads go into one write (``None``: all pending loads at
+    once) and are then recorded; ``max_batches`` stops after that many writes.
     """
-    done = bar_tables.completed_loads(spark, table).select(F.col("unit").alias("load_id"), F.col("rows").alias("count"))
-    pending = bars.groupBy("load_id").count().join(done, ["load_id", "count"], "left_anti")
-    counts = dict(pending.collect())
-    ids = sorted(counts)
-    size = loads_per_batch or max(len(ids), 1)
-    groups = [ids[i : i + size] for i in range(0, len(ids), size)]
-    stop = len(groups) if max_batches is None else min(max_batches, len(groups))
-    written: list[list[int]] = []
-    for group in groups[:stop]:
-        units = spark.createDataFrame([(i, counts[i]) for i in group], "unit bigint, rows bigint")
-        part = bars.join(units.select(F.col("unit").alias("load_id")), "load_id", "left_semi")
-        bar_tables.append_rows(with_month(part), spec, table)
-        bar_tables.record_loads(units, f"{group[0]}-{group[-1]}", table)
-        written.append(group)
-    return LoadRun(table, written, stop == len(groups))
+    work_root(spark)
+    rows = with_month(bars).withColumn("day", F.to_date("timestamp"))
+    delivered = bar_tables.day_digests(rows, spec.load_unit, spec.stored_columns)
+    pending = bar_tables.not_recorded(delivered, spec, table)
+    batch = F.lit(0)
+    if loads_per_batch:
+        # One row for each load and day, never for each bar.
+        batch = F.floor((F.dense_rank().over(Window.orderBy("load_id")) - 1) / loads_per_batch)
+    pending = pending.withColumn("batch_no", batch).checkpoint()
+    last = pending.select(F.max("batch_no")).first()[0]
+    n_batches = 0 if last is None else last + 1
+    stop = n_batches if max_batches is None else min(max_batches, n_batches)
+    for i in range(stop):
+        days = pending.where(F.col("batch_no") == i)
+        part = rows.join(days.select("load_id", "day"), ["load_id", "day"], "left_semi")
+        bar_tables.append_rows(part, spec, table)
+        bar_tables.record_days(days, spec, str(i), table)
+    return LoadRun(table, stop, stop == n_batches)
 
 
 def latest_bars(bars: DataFrame, spec: BarTable) -> DataFrame:

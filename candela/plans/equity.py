@@ -39,7 +39,7 @@ from candela.operators.resolution import resolve_tokens
 from candela.operators.validation import load_rejects, loading_requests
 from candela.schemas import EQUITY_BARS
 from candela.sources import bar_tables
-from candela.session import new_run_dir
+from candela.session import new_run_dir, work_root
 from candela.sources.tables import read_input
 
 
@@ -156,10 +156,6 @@ class BackfillRun:
     finished: bool
 
 
-def _load_day(col: str = "requested_at"):
-    return F.date_format(F.col(col), "yyyyMMdd")
-
-
 def run_equity_backfill(
     spark: SparkSession,
     requests: DataFrame,
@@ -173,14 +169,16 @@ def run_equity_backfill(
 ) -> BackfillRun:
     """Load every valid minute request into the bars table under ``out_dir``.
 
-    Requests are grouped into load batches by the day they were made
-    (``batch_days`` days per batch; ``None`` loads all pending requests in
-    one write).  Each batch appends its rows to ``out_dir/bars`` and is then
-    recorded as finished together with its request ids and the candles that
-    each covered.  A later run skips a request only while it covers as many
-    candles as recorded, so new dates, late candles and corrections are taken
-    up; a batch that stopped half-way is simply written again, which no read
-    can tell apart from one clean write.  ``max_batches`` stops after that many
+    What the table has stored is logged for each ticker and day with a digest of
+    the day's candles.  A run appends the covered days whose candles differ from
+    the log, so new dates, late candles and corrections are taken up at the cost
+    of their own days, also when earlier files have left the landing folder.
+
+    Days are written in batches by the day of the first request that covers them
+    (``batch_days`` request days per batch; ``None`` writes all at once), and each
+    batch is logged when its rows are in.  A request is complete once all its days are
+    logged.  A batch that stopped half-way is written again, which no read can
+    tell apart from one clean write.  ``max_batches`` stops after that many
     batches, leaving the rest for a later run.
 
     Writes ``bars`` (partitioned by ``yyyymm``), ``rejects`` and, once every
@@ -189,71 +187,43 @@ def run_equity_backfill(
     table = f"{out_dir}/bars"
     rejects_path = f"{out_dir}/rejects"
     recon_path = f"{out_dir}/reconciliation"
+    work_root(spark)
     plan = plan_equity_load(requests, dump)
     plan.rejects.write.mode("overwrite").parquet(rejects_path)
 
-    day = _load_day()
-    loading = plan.loading.withColumn("load_day", day.cast("bigint"))
-    done = bar_tables.completed_loads(spark, table).select(F.col("unit").alias("request_id"), "rows")
-    pending = loading.join(delivered_rows(plan, candles), "request_id").join(
-        done, ["request_id", "rows"], "left_anti"
-    )
-    if batch_days is None:
-        # one write for everything pending; no need to plan batches first
-        groups = [[]]
-    else:
-        pending_days = sorted(r[0] for r in pending.select("load_day").distinct().collect())
-        groups = _group_days(pending_days, batch_days)
+    pending = bar_tables.not_recorded(delivered_days(plan, candles), EQUITY_BARS, table).checkpoint()
+    # request days, bounded by the calendar
+    request_days = sorted(r[0] for r in pending.select("request_day").distinct().collect())
+    groups = _group_days(request_days, batch_days)
+    todo = groups[:max_batches]
     written: list[str] = []
-    handled = 0
-    for group in groups[: max_batches if max_batches is not None else len(groups)]:
-        batch = f"{group[0]}-{group[-1]}" if group else "all"
-        batch_loading = pending.where(F.col("load_day").isin(*group)) if group else pending
-        part = EquityLoadPlan(
-            requests=plan.requests,
-            resolved=plan.resolved,
-            loading=batch_loading,
-            rejects=plan.rejects,
-            chunks=plan.chunks,
-            days=plan.days.join(batch_loading.select("request_id"), "request_id", "left_semi"),
-        )
-        handled += 1
-        span = _day_span(part)
-        if span is None:
-            continue
-        batch_candles = candles.where(candle_day_range(*span))
-        bar_tables.append_rows(part.candidate_rows(batch_candles), EQUITY_BARS, table)
-        units = part.loading.select(F.col("request_id").alias("unit"), "rows")
-        bar_tables.record_loads(units, batch, table)
+    for group in todo:
+        batch = f"{group[0]}-{group[-1]}"
+        days = pending.where(F.col("request_day").between(group[0], group[-1]))
+        coverage = days.select(*LOAD_KEYS, "day")
+        # The days' range reaches the scan, so a batch reads only row groups of its own days.
+        span = days.agg(F.min("day"), F.max("day")).first()
+        rows = covered_candles(coverage, candles.where(candle_day_range(*span)))
+        bar_tables.append_rows(rows.withColumn("yyyymm", yyyymm("timestamp")), EQUITY_BARS, table)
+        bar_tables.record_days(days, EQUITY_BARS, batch, table)
         written.append(batch)
-    finished = handled == len(groups)
+    finished = len(todo) == len(groups)
     if finished:
         stored = bar_tables.read_latest(spark, EQUITY_BARS, table)
         reconcile_requests(plan, candles, stored, own_fetch).write.mode("overwrite").parquet(recon_path)
     return BackfillRun(table, rejects_path, recon_path, written, finished)
 
 
-def delivered_rows(plan: EquityLoadPlan, candles: DataFrame) -> DataFrame:
-    """``request_id, rows``: landed candles on the days of each loading request.
-
-    Candles only ever arrive, so a request has something new exactly when its
-    count has grown.
-    """
-    per_day = with_wall_time(candles).groupBy("instrument_token", "day").agg(F.count(F.lit(1)).alias("n"))
-    days = plan.days.select("request_id", "instrument_token", "day").distinct()
-    rows = days.join(per_day, ["instrument_token", "day"], "left").groupBy("request_id")
-    return rows.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"))
-
-
-def _day_span(plan: EquityLoadPlan):
-    """First and last day a batch covers, or None when it has no requests.
+def delivered_days(plan: EquityLoadPlan, candles: DataFrame) -> DataFrame:
+    """Each covered ticker and day with its landed candles' number and digest.
 
-    The span (two dates) is applied to the candles as a range on the raw
-    time strings, so a batch reads only the candle row groups of its own
-    days instead of the whole landed table.
+    ``request_day`` is the day of the first request that covers it, as ``yyyyMMdd``.
     """
-    lo, hi = plan.days.agg(F.min("day"), F.max("day")).first()
-    return None if lo is None else (lo, hi)
+    landed = with_wall_time(candles).where(F.col("timestamp").isNotNull())
+    contents = bar_tables.day_digests(landed, ["instrument_token"], candles.columns)
+    made = plan.loading.select("request_id", F.date_format("requested_at", "yyyyMMdd").cast("int").alias("request_day"))
+    covered = plan.days.join(made, "request_id").groupBy(*LOAD_KEYS, "day").agg(F.min("request_day").alias("request_day"))
+    return covered.join(contents, ["instrument_token", "day"])
 
 
 def _group_days(days: list[int], batch_days: int | None) -> list[list[int]]:

@@ -132,6 +132,7 @@ class BarTable:
     version columns that are not reader columns are stored as well, which lets
     any later read or compaction pick the same winner.  ``write_cluster``
     groups rows into write tasks: each task then writes few partitions.
+    ``load_unit`` names what a load records as stored, day by day.
     """
 
     name: str
@@ -140,6 +141,7 @@ class BarTable:
     version: tuple[str, ...]
     partition_by: tuple[str, ...]
     write_cluster: tuple[str, ...] = ()
+    load_unit: tuple[str, ...] = ()
     types: dict[str, T.DataType] = field(default_factory=dict)
 
     @property
@@ -154,6 +156,10 @@ class BarTable:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(c, self.types[c], True) for c in self.stored_columns])
 
+    def load_log_schema(self) -> T.StructType:
+        unit = [(c, self.types[c]) for c in self.load_unit]
+        return _struct(("batch", _S), *unit, ("day", _DATE), ("rows", _L), ("digest", _L))
+
 
 _BAR_TYPES: dict[str, T.DataType] = {
     "symbol": _S,
@@ -184,6 +190,7 @@ EQUITY_BARS = BarTable(
     version=("fetched_at", "close", "volume", "open", "high", "low"),
     partition_by=("yyyymm",),
     write_cluster=("yyyymm", "symbol"),
+    load_unit=("symbol", "exchange", "instrument_token"),
     types=_BAR_TYPES,
 )
 
@@ -197,6 +204,7 @@ FUTURES_BARS = BarTable(
     version=("fetched_at", "load_id", "close", "volume", "oi", "open", "high", "low"),
     partition_by=("yyyymm", "expiry"),
     write_cluster=("yyyymm", "expiry", "symbol"),
+    load_unit=("load_id",),
     types=_BAR_TYPES,
 )
 
@@ -210,5 +218,6 @@ OPTIONS_BARS = BarTable(
     version=("fetched_at", "load_id", "close", "volume", "oi", "open", "high", "low"),
     partition_by=("yyyymm",),
     write_cluster=("yyyymm", "symbol", "expiry"),
+    load_unit=("load_id",),
     types=_BAR_TYPES,
 )

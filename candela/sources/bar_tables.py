@@ -1,22 +1,22 @@
 """Month-partitioned Parquet bar tables that keep every delivered version.
 
-Writers only ever append.  Each stored row carries the columns that rank its
+Loads only ever append.  Each stored row carries the columns that rank its
 versions (``fetched_at``, and ``load_id`` for derivatives), so readers pick
 the latest version of every key with one window, and compaction can later
-rewrite a month keeping only those rows.  A load is recorded in the table's
-``_loads`` folder once its rows are written; readers skip that folder, and a
-rerun uses it to skip loads that already finished.
-
-Appending a load twice, or rerunning a load that stopped half-way, stores
-identical rows again; they rank equal, so every read and every compaction
-gives the same result as a single clean load.
+replace a month by only those rows (:mod:`candela.sources.generations`).
+
+What a load has stored is recorded in the table's ``_loads`` folder once its rows are
+written: for each unit of the load (a ticker, a delivery) and day the number of
+rows and a digest of their contents.  A later load appends only the days whose
+contents are not recorded.  A load that stopped half-way stores identical rows again; they
+rank equal, so every read and every compaction gives the same result as a
+single clean load.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,25 +24,14 @@ from pyspark.sql import types as T
 from candela.functions.calendar import yyyymm
 from candela.operators.latest import latest_version
 from candela.schemas import BarTable
+from candela.sources import generations
+from candela.sources.generations import GENERATION, read_parquet_or_empty
 
 LOAD_LOG = "_loads"
-LOAD_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("batch", T.StringType(), True),
-        T.StructField("unit", T.LongType(), True),
-        T.StructField("rows", T.LongType(), True),
-    ]
-)
 
 
-def read_parquet_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
-    """The Parquet folder at ``path``, or no rows when nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
+def _generation_log(path: str) -> str:
+    return f"{path}/{generations.LOG}"
 
 
 def read_stored(
@@ -52,10 +41,12 @@ def read_stored(
     months: Sequence[int] | None = None,
 ) -> DataFrame:
     """Every stored row, versions included, optionally limited to ``months``."""
-    df = read_parquet_or_empty(spark, spec.schema(), path)
+    schema = spec.schema().add(GENERATION, T.StringType())
+    df = read_parquet_or_empty(spark, schema, path)
     if months is not None:
         df = df.where(F.col("yyyymm").isin(*[int(m) for m in months]))
-    return df.select(*spec.stored_columns)
+    now = generations.followed(spark, _generation_log(path), F.col("yyyymm"))
+    return df.where(F.col(GENERATION) == now).select(*spec.stored_columns)
 
 
 def month_bounds(start, end) -> Column:
@@ -103,48 +94,60 @@ def read_latest(
     return latest.select(*cols)
 
 
-def _write_sorted(rows: DataFrame, spec: BarTable, path: str, mode: str) -> None:
-    """Write rows grouped by ``spec.write_cluster`` and sorted by key in each file.
+def _write_sorted(rows: DataFrame, spec: BarTable, path: str, generation: Column) -> None:
+    """Write distinct rows grouped by ``spec.write_cluster`` and sorted by key in each file.
 
-    The rebalance hint hash-partitions on the cluster columns, so a task
-    writes only a few month partitions, and lets adaptive execution split a
-    hot cluster (one ticker holding a third of a month) over several tasks
-    and merge small ones.  Unlike a range partitioning it needs no sampling
-    pass over the input.
+    One shuffle on the cluster columns serves both: equal rows meet in one task,
+    and a task writes only a few month partitions.  A cluster is one ticker's
+    month (for derivatives, of one expiry), so even a ticker that trades every
+    minute stays small.
     """
-    sort = list(spec.sort_columns)
-    writer = (
+    (
         rows.select(*spec.stored_columns)
-        .hint("rebalance", *spec.write_cluster)
-        .sortWithinPartitions(*sort)
-        .write.mode(mode)
-        .partitionBy(*spec.partition_by)
+        .repartition(*spec.write_cluster)
+        .distinct()
+        .withColumn(GENERATION, generation)
+        .sortWithinPartitions(*spec.partition_by, GENERATION, *spec.sort_columns)
+        .write.mode("append")
+        .partitionBy(*spec.partition_by, GENERATION)
+        .parquet(path)
     )
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
 
 
 def append_rows(rows: DataFrame, spec: BarTable, path: str) -> None:
-    """Append rows to the table, every version kept.
+    """Append rows to the table, every version kept and exact repeats dropped."""
+    spark = rows.sparkSession
+    _write_sorted(rows, spec, path, generations.followed(spark, _generation_log(path), F.col("yyyymm")))
+
 
-    Identical rows (a candle delivered twice) are not filtered here: they
-    rank equal on every read and compaction drops them, so filtering them
-    would cost a shuffle for nothing.
+def day_digests(rows: DataFrame, unit: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """``(*unit, day, rows, digest)``: what ``rows`` hold for each unit and day.
+
+    The digest adds up hashes of the ``values``, so it does not depend on the
+    order of the rows.  Both halves of a hash are summed apart, which cannot overflow.
     """
-    _write_sorted(rows, spec, path, "append")
+    # Hashing skips nulls, so their places are hashed too.
+    hashed = F.xxhash64(*values, *[F.col(c).isNull() for c in values])
+    low, high = hashed.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(hashed, 32)
+    return rows.groupBy(*unit, "day").agg(
+        F.count(F.lit(1)).alias("rows"), F.xxhash64(F.sum(low), F.sum(high)).alias("digest")
+    )
 
 
-def completed_loads(spark: SparkSession, path: str) -> DataFrame:
-    """``batch, unit, rows`` for every load unit recorded as finished."""
-    return read_parquet_or_empty(spark, LOAD_LOG_SCHEMA, f"{path}/{LOAD_LOG}")
+def recorded_days(spark: SparkSession, spec: BarTable, path: str) -> DataFrame:
+    """``(batch, *unit, day, rows, digest)`` for everything recorded as stored."""
+    return read_parquet_or_empty(spark, spec.load_log_schema(), f"{path}/{LOAD_LOG}")
 
 
-def record_loads(units: DataFrame, batch: str, path: str) -> None:
-    """Record load units (``unit``, ``rows``) as finished under ``batch``."""
-    log = units.select(
-        F.lit(batch).alias("batch"), F.col("unit").cast("bigint"), F.col("rows").cast("bigint")
-    )
+def not_recorded(days: DataFrame, spec: BarTable, path: str) -> DataFrame:
+    """Those of ``days`` whose contents no load has stored yet."""
+    done = recorded_days(days.sparkSession, spec, path).drop("batch").distinct()
+    return days.join(done, [*spec.load_unit, "day", "rows", "digest"], "left_anti")
+
+
+def record_days(days: DataFrame, spec: BarTable, batch: str, path: str) -> None:
+    """Record ``days`` as stored by ``batch``."""
+    log = days.withColumn("batch", F.lit(batch)).select(*spec.load_log_schema().names)
     log.coalesce(1).write.mode("append").parquet(f"{path}/{LOAD_LOG}")
 
 
@@ -165,19 +168,19 @@ def months_with_superseded_rows(
 def compact(
     spark: SparkSession, spec: BarTable, path: str, months: Sequence[int] | None = None
 ) -> list[int]:
-    """Rewrite every month that holds superseded rows, keeping the latest only.
-
-    Months are rewritten whole with a dynamic partition overwrite: the new
-    files are staged and each month's folder is swapped only when every task
-    has finished, so reads of other months are never disturbed.  Months
-    without superseded rows are not touched, and a second run finds nothing
-    to do.  ``months`` limits the check to those months.  Returns the
-    rewritten months.
+    """Replace every month that holds superseded rows by its latest versions only.
+
+    The new rows are written beside the old ones, and readers move to all
+    replaced months in one step, so a compaction that stops at any point changes
+    no read.  Months without superseded rows are not touched, and a second run
+    finds nothing to do.  ``months`` limits the check to those months.  Returns
+    the replaced months.
     """
     months = months_with_superseded_rows(spark, spec, path, months)
     if not months:
         return []
     stored = read_stored(spark, spec, path, months)
-    latest = latest_version(stored, spec.key, spec.version)
-    _write_sorted(latest, spec, path, "overwrite")
+    generation = generations.fresh()
+    _write_sorted(latest_version(stored, spec.key, spec.version), spec, path, F.lit(generation))
+    generations.follow(spark, _generation_log(path), months, generation)
     return months

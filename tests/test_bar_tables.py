@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from candela.plans.derivatives import latest_bars, run_bar_loads, with_month
 from candela.plans.equity import equity_bars, plan_equity_load, read_equity_inputs, run_equity_backfill
 from candela.schemas import EQUITY_BARS, FUTURES_BARS
-from candela.sources import bar_tables
+from candela.sources import bar_tables, generations
 from candela.sources.tables import read_input
 from compare import diff_rows
 
@@ -62,25 +63,55 @@ def test_backfill_resumes_after_a_torn_write(spark, small, tmp_path):
     assert bar_tables.compact(spark, EQUITY_BARS, f"{out}/bars") == []
 
 
+def test_a_stopped_compaction_changes_no_read(spark, small, tmp_path, monkeypatch):
+    bars = read_input(spark, small, "future_bars")
+    table = str(tmp_path / "fut")
+    run_bar_loads(spark, bars, FUTURES_BARS, table)
+    full, stored = latest_bars(bars, FUTURES_BARS), bar_tables.read_stored(spark, FUTURES_BARS, table).count()
+
+    def stop(*args):
+        raise RuntimeError("stopped before readers move on")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(generations, "follow", stop)
+        bar_tables.compact(spark, FUTURES_BARS, table)
+    assert same(bar_tables.read_latest(spark, FUTURES_BARS, table), full)
+    assert bar_tables.read_stored(spark, FUTURES_BARS, table).count() == stored
+    months = bar_tables.compact(spark, FUTURES_BARS, table)
+    compacted = bar_tables.read_stored(spark, FUTURES_BARS, table)
+    assert months and compacted.count() == full.count() < stored
+    # the folders of the stopped run and those before it are no longer followed
+    left = generations.retired(spark, table, "yyyymm").collect()
+    assert {int(r.partition) for r in left} == set(months) and len(left) == 2 * len(months)
+    # later bars join the replaced months
+    late = bars.limit(1).withColumns({"timestamp": F.col("timestamp") + F.expr("INTERVAL 30 SECONDS"), "load_id": F.lit(10**6)})
+    run_bar_loads(spark, late, FUTURES_BARS, table)
+    assert bar_tables.read_latest(spark, FUTURES_BARS, table).count() == full.count() + 1
+
+
 def test_futures_restart_and_repeat_load(spark, small, tmp_path):
     bars = read_input(spark, small, "future_bars")
     table = str(tmp_path / "fut")
     run = run_bar_loads(spark, bars, FUTURES_BARS, table, loads_per_batch=2, max_batches=2)
-    assert not run.finished
+    assert not run.finished and run.batches_written == 2
+    stored = bar_tables.read_stored(spark, FUTURES_BARS, table)
+    first = [r[0] for r in bars.select("load_id").distinct().orderBy("load_id").limit(4).collect()]
+    assert {r[0] for r in stored.select("load_id").distinct().collect()} == set(first)
     # the same rows delivered again, as a repeated write of finished loads
-    bar_tables.append_rows(with_month(bars.where(F.col("load_id").isin(*run.loads_written[0]))), FUTURES_BARS, table)
+    bar_tables.append_rows(with_month(bars.where(F.col("load_id").isin(*first[:2]))), FUTURES_BARS, table)
     run_bar_loads(spark, bars, FUTURES_BARS, table, loads_per_batch=2)
     assert same(bar_tables.read_latest(spark, FUTURES_BARS, table), latest_bars(bars, FUTURES_BARS))
-    logged = bar_tables.completed_loads(spark, table)
-    assert logged.select("unit").distinct().count() == bars.select("load_id").distinct().count()
+    logged = bar_tables.recorded_days(spark, FUTURES_BARS, table)
+    assert logged.select("load_id").distinct().count() == bars.select("load_id").distinct().count()
 
 
 def test_month_read_prunes_partitions(spark, small, tmp_path):
     requests, dump, candles = read_equity_inputs(spark, small)
     run = run_equity_backfill(spark, requests, dump, candles, str(tmp_path / "eq"))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     df = bar_tables.read_latest(spark, EQUITY_BARS, run.table, "2024-01-03", "2024-01-04")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(yyyymm" in plan
+    assert re.search(r"PartitionFilters: \[.*yyyymm#\d+ >= 202401\).*yyyymm#\d+ <= 202401\)", plan)
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan
     dates = {r[0] for r in df.select(F.to_date("timestamp")).distinct().collect()}
     assert dates <= {dt.date(2024, 1, 3), dt.date(2024, 1, 4)}
