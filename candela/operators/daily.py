@@ -7,6 +7,8 @@ ticker that trades every minute costs one small group per day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +21,15 @@ def with_date(bars: DataFrame) -> DataFrame:
     return bars if "date" in bars.columns else bars.withColumn("date", trade_date("timestamp"))
 
 
-def daily_open_close(bars: DataFrame) -> DataFrame:
+def daily_open_close(bars: DataFrame, series: Sequence[str] = ("symbol",)) -> DataFrame:
     """``symbol, date, first_bar, last_bar, open_price, close_price, n_bars``.
 
-    ``open_price`` is the close of the day's first bar, not its open.
+    ``open_price`` is the close of the day's first bar, not its open.  ``series``
+    names what sets one price series apart: a futures contract's symbol and expiry.
     """
     return (
         with_date(bars)
-        .groupBy("symbol", "date")
+        .groupBy(*series, "date")
         .agg(
             F.min("timestamp").alias("first_bar"),
             F.max("timestamp").alias("last_bar"),
@@ -37,7 +40,7 @@ def daily_open_close(bars: DataFrame) -> DataFrame:
     )
 
 
-def daily_returns(bars: DataFrame, ordered: bool = True) -> DataFrame:
+def daily_returns(bars: DataFrame, ordered: bool = True, series: Sequence[str] = ("symbol",)) -> DataFrame:
     """``symbol, date, open_price, close_price, daily_return``.
 
     The return runs from the first bar's close to the last bar's close in
@@ -45,10 +48,10 @@ def daily_returns(bars: DataFrame, ordered: bool = True) -> DataFrame:
     is 0.  With ``ordered`` the rows are sorted by symbol, then date; leave it
     off when the result feeds another aggregation or join.
     """
-    oc = daily_open_close(bars)
+    oc = daily_open_close(bars, series)
     ret = ratio_percent(F.col("close_price") - F.col("open_price"), F.col("open_price"))
-    out = oc.select("symbol", "date", "open_price", "close_price", ret.alias("daily_return"))
-    return out.orderBy("symbol", "date") if ordered else out
+    out = oc.select(*series, "date", "open_price", "close_price", ret.alias("daily_return"))
+    return out.orderBy(*series, "date") if ordered else out
 
 
 def daily_volatility(bars: DataFrame, ordered: bool = True) -> DataFrame:
