@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,18 +34,23 @@ def resample_bars(bars: DataFrame, interval: str) -> DataFrame:
     from the earliest bar, ``close`` from the latest, ``volume`` sums the
     non-null volumes (null when all are null).  The window is computed on
     ``timestamp_ntz`` values, so the session time zone plays no part.
+
+    ``bars`` are minute bars, or resampled bars of a width that divides this one:
+    then each stands for the ``n_bars`` in it.
     """
     width = INTERVAL_SECONDS[interval]
-    w = F.window("timestamp", f"{width} seconds")
+    finer = "n_bars" in bars.columns
+    time = "window_start" if finer else "timestamp"
+    w = F.window(time, f"{width} seconds")
     return (
         bars.groupBy("symbol", w.alias("w"))
         .agg(
-            F.min_by("open", "timestamp").alias("open"),
+            F.min_by("open", time).alias("open"),
             F.max("high").alias("high"),
             F.min("low").alias("low"),
-            F.max_by("close", "timestamp").alias("close"),
+            F.max_by("close", time).alias("close"),
             F.sum("volume").alias("volume"),
-            F.count(F.lit(1)).alias("n_bars"),
+            F.sum("n_bars" if finer else F.lit(1)).alias("n_bars"),
         )
         .select(
             "symbol",
@@ -52,3 +59,20 @@ def resample_bars(bars: DataFrame, interval: str) -> DataFrame:
             "open", "high", "low", "close", "volume", "n_bars",
         )
     )
+
+
+def resample_all(bars: DataFrame, narrowest: int = 60) -> DataFrame:
+    """Bars of every interval of ``narrowest`` seconds or more, tagged by ``interval``.
+
+    Minute bars are read once.  Each interval is made from the widest finer one
+    that divides it, so most of them only see a few bars for each day.
+    """
+    made: dict[str, DataFrame] = {}
+    for name, width in sorted(INTERVAL_SECONDS.items(), key=lambda x: x[1]):
+        if width >= narrowest:
+            finer = [x for x in made if width % INTERVAL_SECONDS[x] == 0]
+            made[name] = resample_bars(made[finer[-1]] if finer else bars, name)
+            if not finer:
+                made[name] = made[name].checkpoint()
+    parts = [rows.select(F.lit(name).alias("interval"), "*") for name, rows in made.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -7,7 +7,7 @@ a full backfill (:func:`candela.plans.equity.equity_bars`) as their input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,15 +16,13 @@ from candela.operators.daily import (
     daily_open_close,
     daily_returns,
     daily_volatility,
-    in_date_range,
-    latest_day,
 )
 from candela.operators.grid import volatility_grid_cells, volatility_matrix
-from candela.operators.metadata import industry_enrich, list_sectors, list_symbols, sector_enrich
+from candela.operators.metadata import industry_enrich, list_industry, list_sectors, list_symbols, sector_enrich
 from candela.operators.summary import average_return, return_labels, return_scale_bounds, scale_bound
 from candela.operators.treemap import industry_rollup, sector_average_returns, sector_treemap_nodes
 from candela.operators.watchlist import watchlist_resolve
-from candela.plans.equity import equity_backfill_into, equity_bars_at
+from candela.plans.equity import equity_backfill_into, equity_bars_at, traded_days_at
 from candela.schemas import EQUITY_BARS
 from candela.session import new_run_dir
 from candela.sources import bar_tables
@@ -42,8 +40,8 @@ DEFAULT_START, DEFAULT_END = "2024-01-01", "2024-12-31"
 RANGE_START, RANGE_END = "2024-01-03", "2024-02-15"
 
 
-def _bars(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    return equity_bars_at(spark, root, keep_date=True, start=start, end=end)
+def _bars(spark: SparkSession, root: str, **limits) -> DataFrame:
+    return equity_bars_at(spark, root, keep_date=True, **limits)
 
 
 def _lists(spark: SparkSession, root: str) -> DataFrame:
@@ -65,19 +63,6 @@ def daily_volatility_at(spark: SparkSession, root: str) -> DataFrame:
     return daily_volatility(_bars(spark, root))
 
 
-def bars_for(bars: DataFrame, symbols: DataFrame, start, end) -> DataFrame:
-    """Bars of ``symbols`` on days ``start..end``; repeated tickers add nothing.
-
-    Both conditions are on key columns, so they are applied before the
-    latest-version ranking and reach the scans.  ``symbols`` is a fixed-size
-    constituent list and is broadcast.
-    """
-    b = bars if "date" in bars.columns else bars.withColumn("date", F.to_date("timestamp"))
-    return in_date_range(b, start, end).join(
-        F.broadcast(symbols.select("symbol").distinct()), "symbol", "left_semi"
-    )
-
-
 def stored_measures(spark: SparkSession, table: str, symbols: DataFrame, start, end) -> DataFrame:
     """Daily return and volatility of ``symbols`` from a stored equity bars table."""
     bars = bar_tables.read_latest(
@@ -95,15 +80,13 @@ def stored_daily_measures_at(spark: SparkSession, root: str) -> DataFrame:
 def daily_returns_range_at(spark: SparkSession, root: str) -> DataFrame:
     """Daily returns of the default list's tickers over the fixed range."""
     syms = list_symbols(_lists(spark, root), DEFAULT_LIST)
-    bars = _bars(spark, root, RANGE_START, RANGE_END)
-    return daily_returns(bars_for(bars, syms, RANGE_START, RANGE_END))
+    return daily_returns(_bars(spark, root, start=RANGE_START, end=RANGE_END, symbols=syms))
 
 
 def daily_volatility_range_at(spark: SparkSession, root: str) -> DataFrame:
     """Daily volatility of the default list's tickers over the fixed range."""
     syms = list_symbols(_lists(spark, root), DEFAULT_LIST)
-    bars = _bars(spark, root, RANGE_START, RANGE_END)
-    return daily_volatility(bars_for(bars, syms, RANGE_START, RANGE_END))
+    return daily_volatility(_bars(spark, root, start=RANGE_START, end=RANGE_END, symbols=syms))
 
 
 # --- returns summaries and treemap ------------------------------------------
@@ -136,44 +119,45 @@ def sector_treemap_nodes_at(spark: SparkSession, root: str) -> DataFrame:
 
 def sector_average_returns_at(spark: SparkSession, root: str) -> DataFrame:
     avg = average_return_at(spark, root)
-    sectors = sector_enrich(avg.select("symbol"), _lists(spark, root), DEFAULT_LIST)
-    return sector_average_returns(avg, sectors)
+    return sector_average_returns(avg, F.broadcast(list_sectors(_lists(spark, root), DEFAULT_LIST)))
 
 
 # --- volatility grid --------------------------------------------------------
 
 
 def volatility_grid_cells_at(spark: SparkSession, root: str) -> DataFrame:
-    return volatility_grid_cells(daily_volatility(_bars(spark, root), ordered=False)).orderBy(
-        "symbol", "date_label"
-    )
+    daily = daily_volatility(_bars(spark, root), ordered=False)
+    return volatility_grid_cells(daily, dates=traded_days_at(spark, root)).orderBy("symbol", "date_label")
 
 
 def volatility_matrix_at(spark: SparkSession, root: str) -> DataFrame:
-    return volatility_matrix(daily_volatility(_bars(spark, root), ordered=False))
+    return volatility_matrix(daily_volatility(_bars(spark, root), ordered=False), traded_days_at(spark, root))
 
 
 # --- latest-day snapshot ----------------------------------------------------
 
 
+def _last_day_returns(spark: SparkSession, root: str, **limits) -> DataFrame:
+    """Daily returns of the last day with a bar; only that day's versions are ranked."""
+    last = traded_days_at(spark, root, **limits).select(F.max("date")).first()[0]
+    return daily_returns(_bars(spark, root, **limits | {"start": last, "end": last}), ordered=False)
+
+
 def latest_day_snapshot_at(spark: SparkSession, root: str) -> DataFrame:
-    return latest_day(daily_returns(_bars(spark, root), ordered=False))
+    return _last_day_returns(spark, root)
 
 
 def industry_rollup_at(spark: SparkSession, root: str) -> DataFrame:
-    snap = latest_day_snapshot_at(spark, root)
-    ind = industry_enrich(snap.select("symbol"), _lists(spark, root), BROAD_LIST)
-    return industry_rollup(snap, ind)
+    industries = F.broadcast(list_industry(_lists(spark, root), BROAD_LIST))
+    return industry_rollup(_last_day_returns(spark, root), industries)
 
 
 def industry_snapshot_treemap_at(spark: SparkSession, root: str) -> DataFrame:
     """Default-list tickers on their latest day in the default range, by industry."""
     lists = _lists(spark, root)
     syms = list_symbols(lists, DEFAULT_LIST)
-    bars = _bars(spark, root, DEFAULT_START, DEFAULT_END)
-    daily = daily_returns(bars_for(bars, syms, DEFAULT_START, DEFAULT_END), ordered=False)
-    snap = latest_day(daily)
-    return industry_rollup(snap, industry_enrich(snap.select("symbol"), lists, BROAD_LIST))
+    snap = _last_day_returns(spark, root, start=DEFAULT_START, end=DEFAULT_END, symbols=syms)
+    return industry_rollup(snap, F.broadcast(list_industry(lists, BROAD_LIST)))
 
 
 # --- dashboard requests -----------------------------------------------------
@@ -236,9 +220,20 @@ def _dashboard_inputs(spark: SparkSession, root: str):
     return lists, requests, watch
 
 
+def _requested_bars(spark: SparkSession, root: str, requests: DataFrame, watch: DataFrame) -> DataFrame:
+    """Bars of all symbols and days that any of ``requests`` asks for.
+
+    The days are one span from the first start to the last end.
+    """
+    asked = requests.where("start_date <= end_date")
+    start, end = asked.agg(F.min("start_date"), F.max("end_date")).first()
+    return _bars(spark, root, start=start, end=end, symbols=watch.join(asked, "request_id", "left_semi"))
+
+
 def returns_heatmap_requests_at(spark: SparkSession, root: str) -> DataFrame:
     lists, requests, watch = _dashboard_inputs(spark, root)
-    daily = daily_returns(_bars(spark, root), ordered=False)
+    bars = _requested_bars(spark, root, _requests_of(requests, "returns"), watch)
+    daily = daily_returns(bars, ordered=False)
     return returns_request_nodes(daily, requests, watch, lists)
 
 
@@ -249,16 +244,16 @@ def returns_heatmap_bounds_at(spark: SparkSession, root: str) -> DataFrame:
 
 def volatility_heatmap_requests_at(spark: SparkSession, root: str) -> DataFrame:
     lists, requests, watch = _dashboard_inputs(spark, root)
-    daily = daily_volatility(_bars(spark, root), ordered=False)
-    subset = request_subset(daily, _requests_of(requests, "volatility"), watch)
+    requests = _requests_of(requests, "volatility")
+    daily = daily_volatility(_requested_bars(spark, root, requests, watch), ordered=False)
+    subset = request_subset(daily, requests, watch)
     return volatility_grid_cells(subset, by=("request_id",))
 
 
 def heatmap_request_status_at(spark: SparkSession, root: str) -> DataFrame:
     """Per request: tickers asked for, tickers with data, and ``ok``/``no_data``."""
     lists, requests, watch = _dashboard_inputs(spark, root)
-    daily = daily_open_close(_bars(spark, root)).select("symbol", "date")
-    subset = request_subset(daily, requests, watch)
+    subset = request_subset(traded_days_at(spark, root), requests, watch)
     n_sym = watch.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_symbols"))
     n_data = subset.groupBy("request_id").agg(F.countDistinct("symbol").alias("n_with_data"))
     out = (
@@ -281,13 +276,13 @@ def dashboard_initial_view_at(spark: SparkSession, root: str) -> DataFrame:
     """The first page: default-list returns treemap over the default range."""
     lists = _lists(spark, root)
     syms = list_symbols(lists, DEFAULT_LIST)
-    bars = _bars(spark, root, DEFAULT_START, DEFAULT_END)
-    daily = daily_returns(bars_for(bars, syms, DEFAULT_START, DEFAULT_END), ordered=False)
+    bars = _bars(spark, root, start=DEFAULT_START, end=DEFAULT_END, symbols=syms)
+    daily = daily_returns(bars, ordered=False)
     avg = average_return(daily.withColumn("request_id", F.lit(0).cast("bigint")), by=("request_id",))
     nodes = sector_treemap_nodes(avg, F.broadcast(list_sectors(lists, DEFAULT_LIST)), by=("request_id",))
-    symbols = nodes.where(F.col("node_type") == F.lit("symbol"))
-    bound = symbols.select(scale_bound(F.col("avg_return"))).scalar()
-    return nodes.withColumn("color_max", bound)
+    # One row for each listed symbol and sector, so they fit in one window.
+    symbols = F.when(F.col("node_type") == F.lit("symbol"), F.col("avg_return"))
+    return nodes.withColumn("color_max", scale_bound(symbols, over=Window.partitionBy()))
 
 
 # --- published records -------------------------------------------------------
@@ -315,10 +310,9 @@ def result_records_json_at(spark: SparkSession, root: str) -> DataFrame:
 
 def default_list_bars_at(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated bars of the default list's tickers, every day."""
-    syms = F.broadcast(list_symbols(_lists(spark, root), DEFAULT_LIST))
-    return _bars(spark, root).join(syms, "symbol", "left_semi").drop("date")
+    return equity_bars_at(spark, root, symbols=list_symbols(_lists(spark, root), DEFAULT_LIST))
 
 
 def range_bars_at(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated bars on the days of the fixed dashboard range, whole days."""
-    return in_date_range(_bars(spark, root, RANGE_START, RANGE_END), RANGE_START, RANGE_END).drop("date")
+    return equity_bars_at(spark, root, start=RANGE_START, end=RANGE_END)

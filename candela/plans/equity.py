@@ -105,6 +105,20 @@ def latest_bars(rows: DataFrame, keep_date: bool = False) -> DataFrame:
     return latest.select(*cols)
 
 
+def _limited(plan: EquityLoadPlan, candles: DataFrame, start, end, symbols: DataFrame | None) -> DataFrame:
+    """``candles`` of the days ``start..end``; ``plan`` loses other days and symbols.
+
+    All limits are on key columns, so they act before versions are ranked.  The
+    days reach the candle scan as a range on the raw time strings.
+    """
+    if symbols is not None:
+        plan.days = plan.days.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    if start is not None and end is not None:
+        candles = candles.where(candle_day_range(start, end))
+        plan.days = plan.days.where(F.col("day").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")))
+    return candles
+
+
 def equity_bars(
     requests: DataFrame,
     dump: DataFrame,
@@ -112,23 +126,31 @@ def equity_bars(
     keep_date: bool = False,
     start=None,
     end=None,
+    symbols: DataFrame | None = None,
 ) -> DataFrame:
     """The deduplicated equity bars a full backfill of ``requests`` stores.
 
-    With ``start`` and ``end`` only the bars of those days are produced, and
-    the day range is pushed to the candle scan as a range on the raw time
-    strings.
+    Optionally only those of the days ``start..end`` and of ``symbols(symbol)``,
+    in which repeats and unknown symbols do no harm.
     """
     plan = plan_equity_load(requests, dump)
-    if start is not None and end is not None:
-        candles = candles.where(candle_day_range(start, end))
-        plan.days = plan.days.where(
-            F.col("day").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))
-        )
+    candles = _limited(plan, candles, start, end, symbols)
     rows = plan.candidate_rows(candles).withColumnRenamed("day", "date")
     return latest_bars(rows, keep_date=keep_date)
 
 
+def traded_days(
+    requests: DataFrame, dump: DataFrame, candles: DataFrame, start=None, end=None, symbols: DataFrame | None = None
+) -> DataFrame:
+    """``(symbol, date)`` for which :func:`equity_bars` has a bar.
+
+    It takes no ranking to know that, so only two candle columns are read.
+    """
+    plan = plan_equity_load(requests, dump)
+    landed = with_wall_time(_limited(plan, candles, start, end, symbols)).select("instrument_token", "day").distinct()
+    return plan.coverage().join(landed, ["instrument_token", "day"]).select("symbol", F.col("day").alias("date")).distinct()
+
+
 def read_equity_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``load_requests``, ``instrument_dump`` and ``equity_candles`` of ``root``."""
     return (
@@ -138,11 +160,14 @@ def read_equity_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
     )
 
 
-def equity_bars_at(
-    spark: SparkSession, root: str, keep_date: bool = False, start=None, end=None
-) -> DataFrame:
+def equity_bars_at(spark: SparkSession, root: str, **limits) -> DataFrame:
     """:func:`equity_bars` over the landed tables in ``root``."""
-    return equity_bars(*read_equity_inputs(spark, root), keep_date=keep_date, start=start, end=end)
+    return equity_bars(*read_equity_inputs(spark, root), **limits)
+
+
+def traded_days_at(spark: SparkSession, root: str, **limits) -> DataFrame:
+    """:func:`traded_days` over the landed tables in ``root``."""
+    return traded_days(*read_equity_inputs(spark, root), **limits)
 
 
 @dataclass

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.operators.resample import INTERVAL_SECONDS, resample_bars
+from candela.operators.resample import INTERVAL_SECONDS, resample_all, resample_bars
 from candela.plans.equity import equity_bars_at
+from candela.session import work_root
 
 SOURCE_BAR_SECONDS = 60
 
@@ -52,13 +53,5 @@ bars_month_at = partial(resampled_at, interval="mo")
 
 def all_intervals_at(spark: SparkSession, root: str) -> DataFrame:
     """Bars of every declared interval of a minute or more, tagged by interval."""
-    bars = equity_bars_at(spark, root)
-    parts = [
-        resample_bars(bars, name).select(F.lit(name).alias("interval"), "*")
-        for name, secs in INTERVAL_SECONDS.items()
-        if secs >= SOURCE_BAR_SECONDS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    work_root(spark)
+    return resample_all(equity_bars_at(spark, root), SOURCE_BAR_SECONDS)

@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from candela.plans.derivatives import latest_bars, run_bar_loads, with_month
-from candela.plans.equity import equity_bars, plan_equity_load, read_equity_inputs, run_equity_backfill
+from candela.plans.equity import (
+    covered_candles_at,
+    equity_bars,
+    equity_bars_append_at,
+    plan_equity_load,
+    read_equity_inputs,
+    run_equity_backfill,
+)
 from candela.schemas import EQUITY_BARS, FUTURES_BARS
 from candela.sources import bar_tables, generations
 from candela.sources.tables import read_input
@@ -115,3 +122,13 @@ def test_month_read_prunes_partitions(spark, small, tmp_path):
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan
     dates = {r[0] for r in df.select(F.to_date("timestamp")).distinct().collect()}
     assert dates <= {dt.date(2024, 1, 3), dt.date(2024, 1, 4)}
+
+
+def test_appended_bars_are_distinct_and_lie_in_their_months(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    stored = equity_bars_append_at(spark, root)
+    versions = covered_candles_at(spark, root)
+    assert stored.count() == stored.distinct().count() == versions.count()
+    assert same(stored.select(*versions.columns), versions)
+    folders = {(re.search(r"yyyymm=(\d+)/", f)[1]) for f in stored.inputFiles()}
+    assert folders == {str(r[0]) for r in versions.select("yyyymm").distinct().collect()}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from candela.operators.daily import daily_returns, daily_volatility, latest_day
 from candela.operators.grid import volatility_grid_cells
 from candela.operators.metadata import industry_enrich, sector_enrich
+from candela.operators.resample import resample_all
 from candela.operators.summary import average_return, return_labels, return_scale_bounds
 from candela.operators.treemap import industry_rollup, sector_treemap_nodes
 from candela.plans.equity import latest_bars
@@ -152,3 +153,28 @@ def test_rounding_is_half_even(spark):
     # 2.675 is stored just below the tie, but scaling by 100 lands on it;
     # values this close to a tie may round either way
     assert got[4] in (2.67, 2.68)
+
+
+def test_bars_of_every_interval(spark):
+    """Six made-up minute bars over two days; all intervals come from the same few bars."""
+    rows = [
+        ("AAA", ts("2024-01-02 09:15"), 1.0, 5.0, 1.0, 2.0, 10),
+        ("AAA", ts("2024-01-02 09:16"), 2.0, 9.0, 2.0, 3.0, None),
+        ("AAA", ts("2024-01-02 09:19"), 3.0, 4.0, 0.5, 4.0, 5),
+        ("AAA", ts("2024-01-02 09:20"), 6.0, 7.0, 6.0, 7.0, 1),
+        ("AAA", ts("2024-01-03 10:00"), 8.0, 8.0, 8.0, 8.0, None),
+        ("aaa", ts("2024-01-02 09:15"), 50.0, 50.0, 50.0, 50.0, 1),
+    ]
+    schema = "symbol string, timestamp timestamp_ntz, open double, high double, low double, close double, volume long"
+    made = resample_all(spark.createDataFrame(rows, schema)).where("symbol = 'AAA'").collect()
+    got = {(r.interval, str(r.window_start)[5:16]): tuple(r)[4:] for r in made}
+    assert got["m", "01-02 09:16"] == (2.0, 9.0, 2.0, 3.0, None, 1)
+    assert got["3m", "01-02 09:15"] == (1.0, 9.0, 1.0, 3.0, 10, 2)
+    assert got["5m", "01-02 09:15"] == (1.0, 9.0, 0.5, 4.0, 15, 3)
+    assert got["10m", "01-02 09:10"] == (1.0, 9.0, 0.5, 4.0, 15, 3)
+    assert got["15m", "01-02 09:15"] == got["h", "01-02 09:00"] == got["d", "01-02 00:00"] == (1.0, 9.0, 0.5, 7.0, 16, 4)
+    assert got["d", "01-03 00:00"] == (8.0, 8.0, 8.0, 8.0, None, 1)
+    # Windows of 5 and 21 days are counted from 1970: one of 5 days ends on 2 January.
+    assert got["w", "12-29 00:00"] == got["d", "01-02 00:00"] and got["w", "01-03 00:00"] == got["d", "01-03 00:00"]
+    assert got["mo", "12-28 00:00"] == (1.0, 9.0, 0.5, 8.0, 16, 5)
+    assert {k[0] for k in got} == {"m", "3m", "5m", "10m", "15m", "30m", "h", "4h", "d", "w", "mo"}

@@ -64,3 +64,29 @@ def test_ranged_queries_push_the_day_range_to_the_candle_scan(spark, data_dir):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "fetched_at" in line]
     assert scans and all("GreaterThanOrEqual(date,2024-01-03)" in line for line in scans)
     assert all("LessThan(date,2024-02-16)" in line for line in scans)
+
+
+SINGLE_PASS = {
+    "latest_day_snapshot": dashboard.latest_day_snapshot_at,
+    "industry_rollup": dashboard.industry_rollup_at,
+    "industry_snapshot_treemap": dashboard.industry_snapshot_treemap_at,
+    "volatility_grid_cells": dashboard.volatility_grid_cells_at,
+    "volatility_matrix": dashboard.volatility_matrix_at,
+    "volatility_heatmap_requests": dashboard.volatility_heatmap_requests_at,
+    "returns_heatmap_requests": dashboard.returns_heatmap_requests_at,
+    "dashboard_initial_view": dashboard.dashboard_initial_view_at,
+    "sector_average_returns": dashboard.sector_average_returns_at,
+}
+
+
+@pytest.mark.parametrize("name", sorted(SINGLE_PASS))
+def test_candles_are_scanned_and_ranked_once(spark, data_dir, name):
+    plan = physical(SINGLE_PASS[name](spark, os.path.join(data_dir, "sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "fetched_at" in line]
+    assert len(scans) == 1
+    assert plan.count("_version_rank") and len(re.findall(r"Window \[row_number\(\)", plan)) == 1
+
+
+def test_symbols_are_filtered_before_the_ranking(spark, data_dir):
+    plan = physical(dashboard.default_list_bars_at(spark, os.path.join(data_dir, "sf0.001")))
+    assert "LeftSemi" not in plan.split("Window [row_number()")[0]
