@@ -6,15 +6,18 @@ beginning, the inside or the outside of a secret from their shape, their
 neighbours and the file they are in, decoded by Viterbi.  It learns from
 generated lines, so no real secret is needed.
 
-A word without digits that follows no password-like word has no feature of a
-secret and is outside.  Sequences are decoded between such words.
+Most words are short, have no digits and no capitals inside and follow no
+password-like word.  The model puts such words outside whatever stands around
+them, so a sequence reaches from one of them to the next.
 """
 
 from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,8 @@ NAME = re.compile(r"(?ai:passw|pwd|secret|token|api_?key|credential|access_?key|
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 MARKS = "\"'`,;:.()[]{}<>#*$%&|!="
 PERSONAL = re.compile(r"[+(]?[\d() -]+|[^@]+@[^@]+|[\d.]+|https?:.*|\d{1,4}([/.:-]\d{1,4})+")
+INNER_CAPITAL = re.compile(r"\w[A-Z]")
+CASE_STEP = re.compile(r"[a-z][A-Z]")
 FEATURES = (
     "any",
     "short",
@@ -44,6 +49,7 @@ FEATURES = (
     "longer",
     "mixed",
     "cases",
+    "jumbled",
     "varied",
     "personal",
     "after_name",
@@ -81,7 +87,8 @@ def features(words: list[str], named_file: bool) -> np.ndarray:
                 len(w) >= 12,
                 len(w) >= 20,
                 digits[i] and letters,
-                w != w.lower() and w[1:] != w[1:].lower() and w != w.upper(),
+                bool(INNER_CAPITAL.search(w)) and w != w.upper(),
+                len(w) >= 12 and 5 * len(CASE_STEP.findall(w)) >= len(w),
                 len(set(w)) >= 9,
                 bool(PERSONAL.fullmatch(w)),
                 i > 0 and names[i - 1],
@@ -162,8 +169,10 @@ def generated_lines(n: int, seed: int) -> list[tuple[list[str], list[int], bool]
     rng = random.Random(seed)
     pick = lambda letters, low, high: "".join(rng.choices(letters, k=rng.randint(low, high)))
     low, up, num = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    word = lambda: pick(low, 3, 8).capitalize()
     secrets = (
         lambda: [pick(low + up + num, 16, 44) + rng.choice(num) + rng.choice(low)],
+        lambda: [pick(low + up, 20, 44)],
         lambda: [pick(low[:6] + num, 24, 64) + "1a"],
         lambda: [pick(low + up + num + "!_-+/", 10, 16) + rng.choice(num) + rng.choice(up) + rng.choice(low)],
         lambda: [pick(low + num, 4, 5) + rng.choice(num) + rng.choice(low) for _ in range(rng.randint(3, 5))],
@@ -177,6 +186,10 @@ def generated_lines(n: int, seed: int) -> list[tuple[list[str], list[int], bool]
         lambda: f"https://{pick(low, 4, 9)}.example.com/{pick(low + num, 3, 20)}",
         lambda: f"{pick(low, 1, 7)}{pick(num, 1, 3)}",
         lambda: f"{pick(low, 1, 2)}{pick(num, 1, 1)}",
+        lambda: pick(low, 12, 34),
+        lambda: pick(low, 2, 7) + "".join(word() for _ in range(rng.randint(1, 5))),
+        lambda: "".join(word() for _ in range(rng.randint(2, 5))),
+        lambda: f"{pick(low, 4, 9)}-{pick(low, 4, 9)}/{pick(low, 4, 9)}_{pick(low, 3, 9)}",
     )
     names = ("password", "secret", "token", "api_key", "Authorization: Bearer", "auth", "credential", "pwd", "access_key")
     lines = []
@@ -184,10 +197,10 @@ def generated_lines(n: int, seed: int) -> list[tuple[list[str], list[int], bool]
         words, labels, kind = [pick(low, 1, 9) for _ in range(rng.randint(0, 4))], [], rng.random()
         labels = [OUTSIDE] * len(words)
         if kind < 0.5:
-            shape = rng.randrange(4)
-            if shape or rng.random() < 0.7:
+            shape = rng.randrange(5)
+            if shape > 1 or rng.random() < 0.7:
                 name = f"{rng.choice(names)}{rng.choice([' =', ':', '', ' is'])}".split()
-                words += name if shape > 1 or rng.random() < 0.7 else []
+                words += name if shape > 2 or rng.random() < 0.7 else []
                 labels += [OUTSIDE] * (len(words) - len(labels))
             secret = secrets[shape]()
             quote = rng.choice(["", "", '"', "'"])
@@ -210,7 +223,12 @@ def trained_model(n_lines: int = 600, seed: int = 7) -> Crf:
     return Crf().fit([(features(words, named), np.array(labels)) for words, labels, named in lines])
 
 
-DIGIT = re.compile(r"[0-9]")
+# Words with none of these are outside unless a password-like word is near.
+SUSPECT = [re.compile(x) for x in (r"[0-9]", r"\w[A-Z]", r"[^\x20\x09-\x0D]{20}")]
+
+
+def _suspect(text: str) -> bool:
+    return any(mark.search(text) for mark in SUSPECT)
 
 
 def _tagged(run: list[re.Match], model: Crf, named_file: bool) -> Iterator[Span]:
@@ -235,16 +253,17 @@ def model_spans(text: str, model: Crf) -> list[Span]:
     end = -1
     for line in text.split("\n"):
         begin, end = end + 1, end + 1 + len(line)
-        if not (DIGIT.search(line) or named_file and NAME.search(line)):
+        if not (_suspect(line) or named_file and NAME.search(line)):
             continue
-        run, since = [], 9  # words since the last password-like one
+        run, before, since = [], [], 9  # words since the last password-like one
         for m in WORD.finditer(text, begin, end):
             since = 0 if named_file and NAME.search(m[0]) else since + 1
-            if since <= 3 or DIGIT.search(m[0]):
-                run.append(m)
+            if since <= 3 or _suspect(m[0]):
+                run += [m] if run else [*before, m]
             elif run:
-                found += _tagged(run, model, named_file)
+                found += _tagged([*run, m], model, named_file)
                 run = []
+            before = [m]
         if run:
             found += _tagged(run, model, named_file)
     return found
@@ -253,14 +272,17 @@ def model_spans(text: str, model: Crf) -> list[Span]:
 def secret_spans(text: str | None, model: Crf) -> list[Span]:
     """Pattern matches, and the model's spans that overlap none of them."""
     base = base_spans(text or "")
-    more = [s for s in model_spans(text or "", model) if all(s[2] <= b[1] or s[1] >= b[2] for b in base)]
+    starts = [start for _, start, _ in base]
+    reach = [-1, *accumulate((end for _, _, end in base), max)]  # of the first n pattern matches
+    more = [s for s in model_spans(text or "", model) if reach[bisect_left(starts, s[2])] <= s[1]]
     return sorted(base + more, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def scan(docs: DataFrame, model: Crf | None = None) -> DataFrame:
     """``(doc_id, spans)``: each span's kind, start and end in code points.
 
-    A null or empty text has no spans.  Repeated rows stay; columns other than
+    A null or empty text has no spans, and very long ones are scanned whole.
+    Repeated rows stay, and an empty table gives no rows.  Columns other than
     ``doc_id`` and ``text`` are left out.
     """
     model = model or trained_model()
