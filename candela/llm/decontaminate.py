@@ -37,9 +37,8 @@ EDITS = 20  # percent of an item's words
 RUN = 3
 MIN_WORDS = 2 * RUN  # the least that has k + 1 runs
 MIN_LETTERS = 12
-REPEATS = 16
+REPEATS = 32
 SAMPLED = 2
-STRETCH = 3  # steps of the walk for each word
 BLOCK_ITEMS = 20_000  # items that one pass over the documents looks for
 HITS = "doc_id long, item_id string, first_word long, edits long"
 
@@ -103,7 +102,8 @@ class ItemFinder:
         self.anchor_place = np.array([p for _, _, p in anchors], np.int64)
         rng = np.random.default_rng(seed)
         self.salts = rng.integers(1, 2**63, (REPEATS, 1)).astype(np.uint64)
-        self.samples = rng.random((REPEATS, SAMPLED))
+        # Edits add up along a walk, so early places find more passages of long items.
+        self.samples = rng.random((REPEATS, SAMPLED)) ** 2
 
     def _windows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start word and item of every window that a run places."""
@@ -121,7 +121,9 @@ class ItemFinder:
     def _agree(self, words: np.ndarray, first: np.ndarray, item: np.ndarray) -> np.ndarray:
         """Whether window and item agree on all places of some sample."""
         size, base = self.sizes[item], self.starts[item]
-        sampled = (self.samples[:, :, None] * (STRETCH * size)).astype(np.int64)
+        # A walk of as many steps as the item has words ends about half-way through
+        # it, so both walks are still inside their texts at every sampled place.
+        sampled = (self.samples[:, :, None] * size).astype(np.int64)
         a = np.zeros((REPEATS, len(item)), np.int64)
         b, same = a.copy(), np.ones(a.shape, bool)
         for step in range(int(sampled.max(initial=-1)) + 1):
@@ -180,8 +182,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, edits: int = EDITS) ->
     """``(doc_id, item_id, first_word, edits)`` for each item that a document holds.
 
     Null items and those :func:`too_short` to be evidence are left out, the
-    latter with a warning that names them; null texts hold nothing.  The items are the
-    query set: they go to the documents in blocks of about ``BLOCK_ITEMS``.
+    latter with a warning that names them; null texts hold nothing.  Repeated rows
+    give repeated hits, and repeated items one.  Very long texts are searched whole.
+    Other columns are left out.  The items are the query set: they go to the
+    documents in blocks of about ``BLOCK_ITEMS``.
     """
     docs = docs.select("doc_id", "text")
     items = benchmark.where("text is not null").select(F.col("item_id").cast("string"), "text").distinct()
