@@ -101,6 +101,8 @@ def mixed(docs: DataFrame, weights: DataFrame, budget: float | None = None, max_
     targets = targets.withColumn("repeats", repeats).withColumn("rest", F.expr("target - repeats * source_size"))
     targets = written(targets, "source-targets")
     plan = targets.join(hash_thresholds(sizes, targets), "key", "left").fillna(0, "threshold")
+    # Its size is known once written: a short plan goes to the documents, not they to it.
+    plan = written(plan, "source-plan")
     times = F.col("repeats") + (F.col("place") < F.col("threshold")).cast("long")
     taken = (F.col("size") * times).alias("taken")
     return sizes.join(plan, "key").select("doc_id", "source", "size", "source_size", "target", taken)
