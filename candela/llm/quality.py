@@ -37,6 +37,7 @@ MAX_CHAR_DISTANCE = 0.23
 MAX_WORD_DISTANCE = 0.285
 MIN_CHARS = 200
 MIN_WORDS = 80
+MIN_REFERENCE_DOCS = 5  # fewer would be compared with little but themselves
 
 
 def _joined(hashes: Column, step: int) -> Column:
@@ -192,7 +193,7 @@ def language_references(measures: DataFrame) -> dict[str, tuple[list[float], lis
     """Median character and word shares of each language's documents.
 
     From all documents that pass the base rules and are long enough to judge;
-    a language without any has no reference.
+    a language with fewer than :data:`MIN_REFERENCE_DOCS` has no reference.
     """
     usable = measures.where(F.col("lang").isNotNull() & ~base_failed() & (F.col("n_words") >= MIN_WORDS)).select(
         "lang",
@@ -201,12 +202,13 @@ def language_references(measures: DataFrame) -> dict[str, tuple[list[float], lis
     )
     n_shares = max(len(ALL_WORDS), LEARNED_WORDS) + 1
     medians = usable.groupBy("lang").agg(
+        F.count("*").alias("n"),
         F.array(*[F.percentile_approx(F.col("c")[i], 0.5) for i in range(len(CHAR_CLASSES))]).alias("c"),
         F.array(*[F.percentile_approx(F.get("w", F.lit(i)), 0.5) for i in range(n_shares)]).alias("w"),
     )
     return {
         r["lang"]: (_scaled(r["c"]), _scaled([x for x in r["w"] if x is not None]))
-        for r in medians.orderBy("lang").collect()
+        for r in medians.where(F.col("n") >= MIN_REFERENCE_DOCS).orderBy("lang").collect()
     }
 
 
@@ -251,8 +253,8 @@ def quality_verdicts(
     """Counts, distances and the verdict ``kept`` for every row of ``docs``.
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``; other columns are left
-    out.  A null or empty text has no words and fails the base rules.  Repeated
-    rows each get a row.  Where the language is null or has no reference, only the
+    out.  A null or empty text has no words and fails the base rules.  Very long
+    texts are measured whole.  Repeated rows each get a row, and an empty table none.  Where the language is null or has no reference, only the
     base rules decide.
     """
     measures = written(measured(docs, learned_words(docs)), "quality-measures")
