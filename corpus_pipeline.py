@@ -27,8 +27,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` whose row key is not in ``rejected(doc_id)``."""
-    gone = rejected.select(F.col("doc_id").alias("row_key")).distinct()
-    return docs.withColumn("row_key", _row_key(docs)).join(gone, "row_key", "left_anti").drop("row_key")
+    gone = rejected.select(F.col("doc_id").alias("gone")).distinct()
+    return docs.join(gone, _row_key(docs) == gone["gone"], "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -74,7 +74,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the ``documents`` table in ``folder``."""
+    """All stages over the ``documents`` table in ``folder``: ``(doc_id, n_tokens, ids)``.
+
+    Ids may be null or repeat, as every verdict holds for its own row.  Null, empty
+    and other short texts fail the quality rules, very long ones are judged whole,
+    and of equal rows one stays.  An empty table gives no rows.  Other columns
+    reach the last stage unchanged.
+    """
     docs = read_table(spark, folder, "documents")
     for _, stage in STAGES:
         docs = written(stage(spark, docs, folder), "corpus")
