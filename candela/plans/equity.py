@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.functions.calendar import yyyymm
@@ -225,11 +225,7 @@ def run_equity_backfill(
     for group in todo:
         batch = f"{group[0]}-{group[-1]}"
         days = pending.where(F.col("request_day").between(group[0], group[-1]))
-        coverage = days.select(*LOAD_KEYS, "day")
-        # The days' range reaches the scan, so a batch reads only row groups of its own days.
-        span = days.agg(F.min("day"), F.max("day")).first()
-        rows = covered_candles(coverage, candles.where(candle_day_range(*span)))
-        bar_tables.append_rows(rows.withColumn("yyyymm", yyyymm("timestamp")), EQUITY_BARS, table)
+        bar_tables.append_rows(rows_of_days(days, candles), EQUITY_BARS, table)
         bar_tables.record_days(days, EQUITY_BARS, batch, table)
         written.append(batch)
     finished = len(todo) == len(groups)
@@ -239,6 +235,16 @@ def run_equity_backfill(
     return BackfillRun(table, rejects_path, recon_path, written, finished)
 
 
+def rows_of_days(days: DataFrame, candles: DataFrame) -> DataFrame:
+    """Bar rows, versions included, of each ticker and day in ``days``; it holds one at least.
+
+    The days' range reaches the scan, so only row groups of these days are read.
+    """
+    span = days.agg(F.min("day"), F.max("day")).first()
+    rows = covered_candles(days.select(*LOAD_KEYS, "day"), candles.where(candle_day_range(*span)))
+    return rows.withColumn("yyyymm", yyyymm("timestamp"))
+
+
 def delivered_days(plan: EquityLoadPlan, candles: DataFrame) -> DataFrame:
     """Each covered ticker and day with its landed candles' number and digest.
 
@@ -374,6 +380,30 @@ def equity_incremental_load_at(spark: SparkSession, root: str) -> DataFrame:
     return history
 
 
+def bar_history(rows: DataFrame) -> DataFrame:
+    """Every state that each bar in ``rows`` has had, from ``valid_from`` to ``valid_to``.
+
+    A fetch that changes nothing starts no state, and the current state has no
+    end.  The rows valid at a past time are the bars that a read at that time gave.
+    """
+    values = [c for c in EQUITY_BARS.columns if c not in (*EQUITY_BARS.key, "yyyymm")]
+    # Of rows served at one time the best version counts; the latest time wins in any case.
+    ranks = [c for c in EQUITY_BARS.version if c != "fetched_at"]
+    served = latest_version(rows, (*EQUITY_BARS.key, "fetched_at"), ranks)
+    by_time = Window.partitionBy(*EQUITY_BARS.key).orderBy("fetched_at")
+    state = F.struct(*values)
+    served = served.withColumn("state", state).withColumn("before", F.lag("state").over(by_time))
+    changed = served.where(F.col("before").isNull() | ~F.col("state").eqNullSafe(F.col("before")))
+    until = F.lead("fetched_at").over(by_time)
+    return changed.select(*EQUITY_BARS.key, F.col("fetched_at").alias("valid_from"), until.alias("valid_to"), *values)
+
+
+def equity_bar_history_at(spark: SparkSession, root: str) -> DataFrame:
+    """All states of every bar that the load requests cover."""
+    requests, dump, candles = read_equity_inputs(spark, root)
+    return bar_history(plan_equity_load(requests, dump).candidate_rows(candles))
+
+
 def equity_load_rejects_at(spark: SparkSession, root: str) -> DataFrame:
     requests, dump, _ = read_equity_inputs(spark, root)
     return plan_equity_load(requests, dump).rejects

@@ -94,7 +94,7 @@ def read_latest(
     return latest.select(*cols)
 
 
-def _write_sorted(rows: DataFrame, spec: BarTable, path: str, generation: Column) -> None:
+def write_generation(rows: DataFrame, spec: BarTable, path: str, generation: Column) -> None:
     """Write distinct rows grouped by ``spec.write_cluster`` and sorted by key in each file.
 
     One shuffle on the cluster columns serves both: equal rows meet in one task,
@@ -117,7 +117,7 @@ def _write_sorted(rows: DataFrame, spec: BarTable, path: str, generation: Column
 def append_rows(rows: DataFrame, spec: BarTable, path: str) -> None:
     """Append rows to the table, every version kept and exact repeats dropped."""
     spark = rows.sparkSession
-    _write_sorted(rows, spec, path, generations.followed(spark, _generation_log(path), F.col("yyyymm")))
+    write_generation(rows, spec, path, generations.followed(spark, _generation_log(path), F.col("yyyymm")))
 
 
 def day_digests(rows: DataFrame, unit: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -181,6 +181,6 @@ def compact(
         return []
     stored = read_stored(spark, spec, path, months)
     generation = generations.fresh()
-    _write_sorted(latest_version(stored, spec.key, spec.version), spec, path, F.lit(generation))
+    write_generation(latest_version(stored, spec.key, spec.version), spec, path, F.lit(generation))
     generations.follow(spark, _generation_log(path), months, generation)
     return months
