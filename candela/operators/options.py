@@ -122,3 +122,61 @@ def implied_volatility(options: DataFrame, futures: DataFrame) -> DataFrame:
     )
     value = F.when(solvable, close - worth_now)
     return priced.select(*CONTRACT, "date", "close", forward.alias("forward"), _volatility(forward, strike, years, value).alias("iv"))
+
+
+INDEX_DAYS = 30
+
+
+def volatility_index(options: DataFrame) -> DataFrame:
+    """The volatility that each underlying's whole chain expects over the next 30 days.
+
+    Every chain gives the expected variance up to its expiry, from the prices of
+    all options that are out of the money, weighted by the distance of their
+    strikes.  The last expiry within 30 days and the first one beyond are interpolated.
+    Days without both have no row; ``volatility`` is in percent a year, and null
+    where the interpolated variance is negative.
+
+    Strikes and prices are compared as whole hundredths, so ties are exact.
+    """
+    cents = lambda c: F.round(F.col(c) * 100).cast("long")
+    last = with_date(options).where("strike > 0").groupBy(*CONTRACT, "date").agg(F.max_by("close", "timestamp").alias("close"))
+    priced = last.withColumns({"price": cents("close"), "k": cents("strike")}).where("price > 0 and date < expiry")
+    side = lambda kind: F.max(F.when(F.col("opt_type") == kind, F.col("price")))
+    strikes = priced.groupBy(*CHAIN, "date", "k").agg(side("CE").alias("call"), side("PE").alias("put"))
+
+    chain = Window.partitionBy(*CHAIN, "date")
+    gap = F.col("call") - F.col("put")
+    closest = F.min(F.when(gap.isNotNull(), F.struct(F.abs(gap), "k", gap.alias("gap")))).over(chain)
+    strikes = strikes.withColumn("closest", closest).withColumn("forward", F.col("closest.k") + F.col("closest.gap"))
+    middle = F.max(F.when(gap.isNotNull() & (F.col("k") <= F.col("forward")), F.col("k"))).over(chain)
+    strikes = strikes.withColumn("middle", middle)
+    price = (
+        F.when(F.col("k") == F.col("middle"), (F.col("call") + F.col("put")) / 2)
+        .when(F.col("k") < F.col("middle"), F.col("put"))
+        .when(F.col("k") > F.col("middle"), F.col("call"))
+    )
+    used = strikes.withColumn("price", price).where("price is not null")
+    by_strike = chain.orderBy("k")
+    below, above = F.lag("k").over(by_strike), F.lead("k").over(by_strike)
+    both = below.isNotNull() & above.isNotNull()
+    width = F.coalesce(above, F.col("k")) - F.coalesce(below, F.col("k"))
+    used = used.withColumn("width", F.when(both, width / 2).otherwise(width.cast("double")))
+    variance = 2 * F.sum(F.col("width") * F.col("price") / F.col("k") / F.col("k")) - F.pow(F.first("forward") / F.first("middle") - 1, F.lit(2))
+    chains = used.groupBy(*CHAIN, "date").agg(variance.alias("variance"), F.count("*").alias("n")).where("n >= 2")
+
+    ahead = F.date_diff("expiry", "date")
+    found = F.struct("expiry", ahead.alias("days"), "variance")
+    days = chains.groupBy("exchange", "symbol", "date").agg(
+        F.max(F.when(ahead <= INDEX_DAYS, found)).alias("near"), F.min(F.when(ahead > INDEX_DAYS, found)).alias("next")
+    )
+    share = (INDEX_DAYS - F.col("near.days")) / (F.col("next.days") - F.col("near.days"))
+    expected = F.col("near.variance") + share * (F.col("next.variance") - F.col("near.variance"))
+    volatility = F.when(expected >= 0, 100 * F.sqrt(expected * 365 / INDEX_DAYS))
+    return days.where("near is not null and next is not null").select(
+        "exchange",
+        "symbol",
+        "date",
+        F.col("near.expiry").alias("near_expiry"),
+        F.col("next.expiry").alias("next_expiry"),
+        volatility.alias("volatility"),
+    )

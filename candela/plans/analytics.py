@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candela.operators.backtest import crossover_backtest
 from candela.operators.coverage import session_gaps
 from candela.operators.daily import daily_returns
 from candela.operators.futures import continuous_series, spot_basis
-from candela.operators.options import chain_open_interest, implied_volatility
+from candela.operators.index import equal_weight_index
+from candela.operators.metadata import list_symbols
+from candela.operators.options import chain_open_interest, implied_volatility, volatility_index
 from candela.operators.performance import period_performance, return_correlations
+from candela.plans.dashboard import DEFAULT_LIST
 from candela.plans.derivatives import latest_bars
 from candela.plans.equity import equity_bars, equity_bars_at, plan_equity_load, read_equity_inputs
 from candela.schemas import FUTURES_BARS, OPTIONS_BARS
@@ -49,6 +53,17 @@ def option_implied_volatility_at(spark: SparkSession, root: str) -> DataFrame:
     return implied_volatility(_options(spark, root), _futures(spark, root))
 
 
+def option_volatility_index_at(spark: SparkSession, root: str) -> DataFrame:
+    """The 30-day volatility that every underlying's option chain expects."""
+    return volatility_index(_options(spark, root))
+
+
+def universe_index_at(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's default list as one index, minute by minute."""
+    members = list_symbols(read_input(spark, root, "index_lists"), DEFAULT_LIST)
+    return equal_weight_index(equity_bars_at(spark, root, keep_date=True, symbols=members), members)
+
+
 def equity_session_gaps_at(spark: SparkSession, root: str) -> DataFrame:
     """Session minutes without a stored bar on the days that the load requests cover."""
     requests, dump, candles = read_equity_inputs(spark, root)
@@ -65,3 +80,8 @@ def return_correlations_at(spark: SparkSession, root: str) -> DataFrame:
     """How the daily returns of every two stocks move together."""
     work_root(spark)
     return return_correlations(equity_bars_at(spark, root, keep_date=True))
+
+
+def crossover_backtest_at(spark: SparkSession, root: str) -> DataFrame:
+    """Moving-average crossovers on every stock, for all pairs of window lengths."""
+    return crossover_backtest(equity_bars_at(spark, root, keep_date=True))

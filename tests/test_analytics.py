@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from candela.operators import options as option_chains
+from candela.operators.backtest import crossover_backtest
 from candela.operators.coverage import session_gaps
 from candela.operators.futures import continuous_series, spot_basis
+from candela.operators.index import equal_weight_index
 from candela.operators.performance import period_performance, return_correlations
 
 at = dt.datetime.fromisoformat
@@ -172,3 +174,27 @@ def test_correlations_over_common_days(spark):
     for r in got:
         n, value = expected[r.symbol_a, r.symbol_b]
         assert r.n_days == n and (r.correlation is None if value is None else r.correlation == pytest.approx(value, abs=1e-9))
+
+
+def test_crossover_of_two_averages(spark):
+    """Averages of 1 and 2 bars, in blocks of a few bars: held after every rise."""
+    closes = [10.0, 12.0, 15.0, 12.0, 12.0, 18.0, 9.0, 0.0]
+    rows = [("A", at(f"2024-01-{2 + i // 3:02} 09:{15 + i % 3}"), c) for i, c in enumerate(closes)] + [("B", at("2024-01-02 09:15"), 5.0)]
+    for block in (5, 1000):
+        (row,) = crossover_backtest(spark.createDataFrame(rows, BARS), averages=(1, 2), block=block).collect()
+        # After 12, 15 and 18 the stock is held for the next step; the first two are one purchase.
+        assert (row.symbol, row.fast, row.slow, row.bars_held, row.trades) == ("A", 1, 2, 3, 2)
+        assert row.strategy_factor == pytest.approx(15 / 12 * 12 / 15 * 9 / 18) and row.hold_factor == 9 / 12
+
+
+def test_index_of_two_members(spark):
+    rows = [
+        ("A", at("2024-01-02 09:15"), 100.0), ("B", at("2024-01-03 09:15"), 50.0), ("A", at("2024-01-03 09:16"), 110.0),
+        ("B", at("2024-01-04 09:15"), 40.0), ("A", at("2024-01-04 09:15"), 121.0), ("B", at("2024-01-04 09:16"), 50.0),
+        ("other", at("2024-01-04 09:20"), 1.0),
+    ]
+    members = spark.createDataFrame([("A",), ("B",), ("B",), ("C",)], "symbol string")
+    got = equal_weight_index(spark.createDataFrame(rows, BARS), members).orderBy("timestamp").collect()
+    assert [(r.timestamp.day, r.members, r.advancing, r.declining) for r in got] == [(2, 0, 0, 0), (3, 1, 0, 0), (3, 1, 1, 0), (4, 2, 1, 1), (4, 2, 1, 0)]
+    assert [r.change for r in got] == pytest.approx([1, 1, 1.1, 0.95, 1.05])
+    assert [r.level for r in got] == pytest.approx([1000, 1000, 1100, 1045, 1155])
