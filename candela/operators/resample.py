@@ -65,14 +65,13 @@ def resample_all(bars: DataFrame, narrowest: int = 60) -> DataFrame:
     """Bars of every interval of ``narrowest`` seconds or more, tagged by ``interval``.
 
     Minute bars are read once.  Each interval is made from the widest finer one
-    that divides it, so most of them only see a few bars for each day.
+    that divides it, so most of them only see a few bars for each day.  Every
+    interval is checkpointed, as others are made from it.
     """
     made: dict[str, DataFrame] = {}
     for name, width in sorted(INTERVAL_SECONDS.items(), key=lambda x: x[1]):
         if width >= narrowest:
             finer = [x for x in made if width % INTERVAL_SECONDS[x] == 0]
-            made[name] = resample_bars(made[finer[-1]] if finer else bars, name)
-            if not finer:
-                made[name] = made[name].checkpoint()
+            made[name] = resample_bars(made[finer[-1]] if finer else bars, name).checkpoint()
     parts = [rows.select(F.lit(name).alias("interval"), "*") for name, rows in made.items()]
     return reduce(DataFrame.unionByName, parts)

@@ -11,7 +11,8 @@ from candela.session import build_session, work_root
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("candela-tests", master="local[4]", conf={"spark.sql.shuffle.partitions": "8"})
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    s = build_session("candela-tests", master="local[4]", conf=conf)
     s.sparkContext.setLogLevel("ERROR")
     work_root(s)
     yield s
