@@ -347,7 +347,12 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
 def statements(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """All :func:`paragraphs` that the classifier doesn't take for mere prose."""
-    cue = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(cue_words(classifier))})(?=v?(?:\P{{L}}|$))"
+    by_letter: dict[str, list[str]] = {}
+    for word in cue_words(classifier):
+        by_letter.setdefault(word[0], []).append(word[1:])
+    # Grouped by first letter, most words of a text fail at once.
+    words = "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in by_letter.items())
+    cue = rf"(?<![\p{{L}}\p{{N}}])(?:{words})(?=v?(?:\P{{L}}|$))"
     found = paragraphs(docs.where(F.lower("text").rlike(cue))).where(F.lower("paragraph").rlike(cue))
     return classified(classifier.model, classifier.features.transform(found)).where(F.col("predicted") != PROSE)
 
