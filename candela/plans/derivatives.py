@@ -54,6 +54,7 @@ def run_bar_loads(
 
     ``loads_per_batch`` loads go into one write (``None``: all pending loads at
     once) and are then recorded; ``max_batches`` stops after that many writes.
+    Several batches are first dealt out by :func:`dealt_batches`.
     """
     work_root(spark)
     rows = with_month(bars).withColumn("day", F.to_date("timestamp"))
@@ -67,14 +68,28 @@ def run_bar_loads(
     last = pending.select(F.max("batch_no")).first()[0]
     n_batches = 0 if last is None else last + 1
     stop = n_batches if max_batches is None else min(max_batches, n_batches)
+    # The days are few beside the bars, so they go to the bars.
+    wanted = F.broadcast(pending.where(F.col("batch_no") < stop).select("load_id", "day", "batch_no"))
+    rows = rows.join(wanted, ["load_id", "day"])
+    if stop > 1:
+        rows = dealt_batches(rows, new_run_dir(spark, spec.name + "-batches"))
     for i in range(stop):
         days = pending.where(F.col("batch_no") == i)
-        part = rows.join(days.select("load_id", "day"), ["load_id", "day"], "left_semi")
-        bar_tables.append_rows(part, spec, table)
+        bar_tables.append_rows(rows.where(F.col("batch_no") == i), spec, table)
         bar_tables.record_days(days, spec, str(i), table)
     return LoadRun(table, stop, stop == n_batches)
 
 
+def dealt_batches(rows: DataFrame, path: str) -> DataFrame:
+    """``rows``, written once to ``path`` with a folder for each ``batch_no``.
+
+    A batch then reads its own folder, where it would otherwise search all rows
+    again.  Like checkpoints, the folders are left to the clean-up of the working folder.
+    """
+    rows.hint("rebalance", "batch_no").write.partitionBy("batch_no").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def latest_bars(bars: DataFrame, spec: BarTable) -> DataFrame:
     """The winning version of every key of ``bars``, without storing anything."""
     return latest_version(with_month(bars).select(*spec.stored_columns), spec.key, spec.version).select(

@@ -16,7 +16,7 @@ from candela.plans.equity import (
     read_equity_inputs,
     run_equity_backfill,
 )
-from candela.schemas import EQUITY_BARS, FUTURES_BARS
+from candela.schemas import EQUITY_BARS, FUTURES_BARS, OPTIONS_BARS
 from candela.sources import bar_tables, generations
 from candela.sources.tables import read_input
 from compare import diff_rows
@@ -112,6 +112,23 @@ def test_futures_restart_and_repeat_load(spark, small, tmp_path):
     assert logged.select("load_id").distinct().count() == bars.select("load_id").distinct().count()
 
 
+@pytest.mark.parametrize("source, spec", [("option_bars", OPTIONS_BARS), ("future_bars", FUTURES_BARS)])
+def test_a_batch_reads_only_its_own_rows(spark, small, tmp_path, monkeypatch, source, spec):
+    bars, files = read_input(spark, small, source), []
+    append = bar_tables.append_rows
+
+    def noted(rows, *args):
+        files.append({r[0] for r in rows.select(F.input_file_name()).distinct().collect()})
+        assert re.search(r"PartitionFilters: \[[^]]*batch_no", rows._jdf.queryExecution().executedPlan().toString())
+        append(rows, *args)
+
+    monkeypatch.setattr(bar_tables, "append_rows", noted)
+    run = run_bar_loads(spark, bars, spec, str(tmp_path / "t"), loads_per_batch=3)
+    assert run.batches_written == len(files) > 2
+    assert sum(map(len, files)) == len(set().union(*files))
+    assert same(bar_tables.read_latest(spark, spec, run.table), latest_bars(bars, spec))
+
+
 def test_month_read_prunes_partitions(spark, small, tmp_path):
     requests, dump, candles = read_equity_inputs(spark, small)
     run = run_equity_backfill(spark, requests, dump, candles, str(tmp_path / "eq"))
