@@ -129,6 +129,27 @@ def test_a_batch_reads_only_its_own_rows(spark, small, tmp_path, monkeypatch, so
     assert same(bar_tables.read_latest(spark, spec, run.table), latest_bars(bars, spec))
 
 
+def test_writes_and_reads_hold_their_rows_once(spark, small, tmp_path, monkeypatch):
+    """One sort, which can spill, in every task; no hash table of all rows beside it."""
+    bars, plans = with_month(read_input(spark, small, "option_bars")), []
+    writer = type(bars).write.fget
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer(rows)
+
+    with monkeypatch.context() as m:
+        m.setattr(type(bars), "write", property(noted))
+        bar_tables.append_rows(bars.union(bars), OPTIONS_BARS, str(tmp_path / "t"))
+    stored = bar_tables.read_stored(spark, OPTIONS_BARS, str(tmp_path / "t"))
+    assert stored.count() == bars.distinct().count()
+    latest = bar_tables.read_latest(spark, OPTIONS_BARS, str(tmp_path / "t"))
+    plans.append(latest._jdf.queryExecution().executedPlan().toString())
+    for plan in plans:
+        assert "HashAggregate" not in plan and len(re.findall(r"\bSort \[", plan)) == 1
+        assert plan.index("Sort [") < plan.index("Exchange hashpartitioning")
+
+
 def test_month_read_prunes_partitions(spark, small, tmp_path):
     requests, dump, candles = read_equity_inputs(spark, small)
     run = run_equity_backfill(spark, requests, dump, candles, str(tmp_path / "eq"))
